@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,16 @@ def build_session(app_name: str = "ridelog", master: str | None = None, **conf:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; stored tables and topics go below it.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A job
-    never falls back to a machine-local folder, because on a cluster other
-    executors could not see it.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
+    cluster a job never falls back to a machine-local folder, because other
+    executors could not see it; only a local-mode session without the setting
+    gets a private folder.
     """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other executors, so a private folder is shared by all of them.
+        folder = tempfile.mkdtemp(prefix="ridelog-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return folder.rstrip("/")
