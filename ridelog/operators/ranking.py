@@ -18,10 +18,14 @@ MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
 
 def popular_station(departures: DataFrame) -> DataFrame:
-    """Start station with the most departures per day; ties go to the smallest name in code point order."""
-    return departures.groupBy("date").agg(
-        F.min_by("station", F.struct(-F.col("trips"), F.col("station"))).alias("station"),
-        F.max("trips").alias("trips"),
+    """Start station with the most departures per day; ties go to the smallest name in code point order.
+
+    The smallest (-trips, station) pair is the leader; a plain ``min`` over that
+    pair is a partial aggregate in batch and a valid streaming aggregate.
+    """
+    best = F.min(F.struct((-F.col("trips")).alias("negative_trips"), F.col("station").alias("station")))
+    return departures.groupBy("date").agg(best.alias("best")).select(
+        "date", F.col("best.station").alias("station"), (-F.col("best.negative_trips")).alias("trips")
     )
 
 

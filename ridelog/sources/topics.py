@@ -1,7 +1,8 @@
 """Result topics and changelogs: a Kafka sink, and a folder layout with the same columns.
 
 A folder topic stores message rows (key, value, topic, partition, offset,
-timestamp) as Parquet under ``<root>/batch=<id>/``. Each batch is written to a
+timestamp) as Parquet under ``<root>/stage=<writer>/batch=<id>/topic=<name>/``,
+one ``stage`` folder per writing job so batch ids of different writers never meet. Each batch is written to a
 hidden staging folder and renamed into place only when complete, so readers,
 including file streams that follow the folder, never list a half-written batch.
 Writing a batch id that already exists is a no-op, which makes a replayed
@@ -46,10 +47,15 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one committed batch."""
+    return f"{root}/batch={batch_id}"
+
+
 def commit_batch(frame: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write one batch under ``<root>/batch=<batch_id>`` atomically; False when it was already there."""
+    """Write one batch under ``<root>/batch=<batch_id>`` atomically; False (and nothing run) when it was already there."""
     spark = frame.sparkSession
-    target = f"{root}/batch={batch_id}"
+    target = batch_path(root, batch_id)
     if path_exists(spark, target):
         return False
     staging = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex}"
@@ -85,15 +91,19 @@ def to_message_rows(messages: DataFrame, batch_id: int, partitions: int = DEFAUL
     )
 
 
-def append_messages(messages: DataFrame, root: str, batch_id: int, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> bool:
-    """Append one batch of messages to the folder topics under ``root`` (one sub-folder per topic)."""
-    return commit_batch(to_message_rows(messages, batch_id, partitions), root, batch_id, ("topic",))
+def append_messages(
+    messages: DataFrame, root: str, batch_id: int, stage: str = "batch", partitions: int = DEFAULT_TOPIC_PARTITIONS
+) -> bool:
+    """Append one batch of messages from one writing job to the folder topics under ``root``."""
+    return commit_batch(to_message_rows(messages, batch_id, partitions), f"{root}/stage={stage}", batch_id, ("topic",))
 
 
 def read_messages(spark: SparkSession, root: str, topics: tuple[str, ...] | None = None) -> DataFrame:
     """All committed messages of the folder topics under ``root``."""
-    schema = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    frame = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch=*")
+    schema = T.StructType(
+        MESSAGE_SCHEMA.fields + [T.StructField("stage", T.StringType()), T.StructField("batch", T.LongType())]
+    )
+    frame = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/stage=*/batch=*")
     frame = frame.select(*MESSAGE_SCHEMA.fieldNames())
     if topics:
         frame = frame.where(F.col("topic").isin(*topics))
