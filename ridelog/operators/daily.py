@@ -113,3 +113,54 @@ def approx_duration_median(clean: DataFrame, accuracy: int = 100_000) -> DataFra
         .groupBy("date")
         .agg(F.percentile_approx("duration", 0.5, accuracy).alias("median_duration"))
     )
+
+
+def day_totals(clean: DataFrame) -> DataFrame:
+    """Per day: trips, and the sum and count of parsed durations (both null when none parsed)."""
+    totals = daily_trips_and_duration(clean)
+    has = F.col("durationCount") > 0
+    return totals.select(
+        "date",
+        "tripsCount",
+        F.when(has, F.col("totalDuration")).alias("totalDuration"),
+        F.when(has, F.col("durationCount")).alias("durationCount"),
+    )
+
+
+def merge_day_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert per-day totals of new trips into stored per-day totals: new days inserted, existing days added to.
+
+    Both sides hold one row per day, so the full outer join on the day moves
+    day-level rows only, never trips.
+    """
+    s, c = stored.alias("s"), changes.alias("c")
+
+    def added(column: str) -> "F.Column":
+        left, right = F.col(f"s.{column}"), F.col(f"c.{column}")
+        return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(left + right)
+
+    merged = s.join(c, F.col("s.date") == F.col("c.date"), "full_outer").select(
+        F.coalesce(F.col("s.date"), F.col("c.date")).alias("date"),
+        added("tripsCount").alias("tripsCount"),
+        added("totalDuration").alias("totalDuration"),
+        added("durationCount").alias("durationCount"),
+    )
+    return merged.withColumn("averageDuration", F.col("totalDuration") / F.col("durationCount"))
+
+
+def late_trip_revisions(clean_with_time: DataFrame) -> DataFrame:
+    """Per message day and trip day: trips that arrived that day and the trip day's count so far.
+
+    This is the changelog a daily trip count emits when the topic is processed
+    one UTC message day per trigger, computed in one pass: one aggregation by
+    (message day, trip day) and a running sum per trip day.
+    """
+    from pyspark.sql import Window
+
+    from ridelog.functions.trip_json import utc_day
+
+    arrived = clean_with_time.select(
+        F.date_format(utc_day(F.col("timestamp")), "yyyy-MM-dd").alias("batch_day"), "date"
+    ).groupBy("batch_day", "date").agg(F.count("*").alias("added"))
+    so_far = Window.partitionBy("date").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return arrived.withColumn("tripsCount", F.sum("added").over(so_far))

@@ -255,6 +255,41 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group: str = DEFAU
     return cm.unprocessed_messages(messages, points).select("partition", "offset", "resume_from")
 
 
+def merge_daily_results(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Incrementally update a stored per-day results table with the messages after a group's commits.
+
+    The stored table is built from the messages before the group's resume
+    points, the later messages are aggregated and upserted by day into a new
+    version of the table, and the topic's end offsets are recorded as the
+    group's new commit. The merged table equals a full recompute.
+    """
+    messages = tables.read_trip_messages(spark, tables_dir)
+    commits = tables.read_offset_commits(spark, tables_dir)
+    points = F.broadcast(cm.resume_points(commits, messages, group))
+    split = messages.join(points, "partition", "left")
+    before = split.where(F.col("offset") < F.col("resume_from")).drop("resume_from")
+    after = split.where(F.col("offset") >= F.col("resume_from")).drop("resume_from")
+    root = new_run_folder(spark, "merge-daily-results")
+    daily.day_totals(tr.clean_messages(before)).withColumn(
+        "averageDuration", F.col("totalDuration") / F.col("durationCount")
+    ).write.parquet(f"{root}/daily_results/version=0")
+    stored = spark.read.parquet(f"{root}/daily_results/version=0").drop("averageDuration")
+    merged = daily.merge_day_totals(stored, daily.day_totals(tr.clean_messages(after)))
+    merged.write.parquet(f"{root}/daily_results/version=1")
+    new_commit = cm.end_offsets(messages).select(
+        F.lit(group).alias("group_id"),
+        "topic",
+        "partition",
+        F.col("end_offset").alias("committed_offset"),
+        F.current_timestamp().alias("commit_time"),
+        F.lit("merge_daily_results").alias("metadata"),
+    )
+    new_commit.write.parquet(f"{root}/offset_commits")
+    return spark.read.parquet(f"{root}/daily_results/version=1").select(
+        "date", "tripsCount", "totalDuration", "durationCount", "averageDuration"
+    )
+
+
 # Exported history ------------------------------------------------------------
 
 

@@ -1,0 +1,90 @@
+"""Late-trip revisions as a stream, and compaction of consumed changelogs."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ridelog.functions.trip_json import utc_day
+from ridelog.operators import trips as tr
+from ridelog.sources import topics
+from ridelog.streaming.sources import message_stream
+
+REVISION_SCHEMA = "batch_day STRING, date STRING, added BIGINT, tripsCount BIGINT"
+
+
+def revision_updater():
+    """State function for applyInPandasWithState: add a trigger's arrivals to a trip day's running count.
+
+    Built by a factory so it travels to Python workers by value.
+    """
+
+    def revise(key, batches, state):
+        import pandas as pd
+
+        (date,) = key
+        total = int(state.get[0]) if state.exists else 0
+        arrivals = pd.concat(list(batches))
+        rows = []
+        for batch_day, added in arrivals.groupby("batch_day").size().sort_index().items():
+            total += int(added)
+            rows.append((batch_day, date, int(added), total))
+        state.update((total,))
+        yield pd.DataFrame(rows, columns=["batch_day", "date", "added", "tripsCount"])
+
+    return revise
+
+
+def start_late_trip_changelog(
+    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Daily trip counts as a changelog of (message day, trip day, arrivals, running count).
+
+    The source folder holds one file per UTC message day, so with one file per
+    trigger each trigger is one message day. No day is ever closed: trips weeks
+    late still revise their day. Rows are appended to ``<root>/revisions``
+    through the exactly-once file sink.
+    """
+    clean = tr.clean_messages(message_stream(spark, source, max_files_per_trigger=files_per_trigger))
+    arrivals = clean.select(F.date_format(utc_day(F.col("timestamp")), "yyyy-MM-dd").alias("batch_day"), "date")
+    revisions = arrivals.groupBy("date").applyInPandasWithState(
+        revision_updater(), REVISION_SCHEMA, "total BIGINT", "append", GroupStateTimeout.NoTimeout
+    )
+    return (
+        revisions.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{root}/checkpoints/revisions")
+        .trigger(availableNow=True)
+        .start(f"{root}/revisions")
+    )
+
+
+def compact_changelog(spark: SparkSession, root: str, schema: str, key: tuple[str, ...]) -> DataFrame:
+    """Replace the committed batches of a changelog folder by one batch holding the latest row per key.
+
+    The compacted rows are written to a hidden folder first; then the consumed
+    batch folders, which this library wrote, are removed and the compacted
+    folder takes the place of the last one. Readers that take the latest row
+    per key see the same values before and after.
+    """
+    columns = [c.split()[0] for c in schema.split(",")]
+    value_columns = [c for c in columns if c not in key]
+    rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(root)
+    last_batch = rows.agg(F.max("batch")).first()[0]
+    if last_batch is None:
+        return rows.select(*columns)
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_columns), F.col("batch")).alias("v"))
+    compacted = latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in value_columns])
+    staging = f"{root}/_compacting/{uuid.uuid4().hex}"
+    compacted.write.parquet(staging)
+    consumed = [r[0] for r in rows.select("batch").distinct().collect()]
+    for batch_id in consumed:
+        topics.remove_path(spark, topics.batch_path(root, batch_id))
+    fs, staged = topics._filesystem(spark, staging)
+    _, final = topics._filesystem(spark, topics.batch_path(root, last_batch))
+    fs.rename(staged, final)
+    return spark.read.schema(f"{schema}, batch BIGINT").parquet(root).select(*columns)
