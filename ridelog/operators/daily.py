@@ -164,3 +164,43 @@ def late_trip_revisions(clean_with_time: DataFrame) -> DataFrame:
     ).groupBy("batch_day", "date").agg(F.count("*").alias("added"))
     so_far = Window.partitionBy("date").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return arrived.withColumn("tripsCount", F.sum("added").over(so_far))
+
+
+def station_day_stats(clean: DataFrame) -> DataFrame:
+    """One aggregation per day and station that every daily answer can be derived from.
+
+    Departures, arrivals and visits come from the trip endpoints; the start row
+    of each trip also carries its parsed duration, so day totals follow by
+    summing over the day's stations. Reading the trips once this way means the
+    payloads are parsed once for all five results.
+    """
+    start = F.col("pos") == 0
+    timed = start & F.col("duration").isNotNull()
+    return (
+        trip_endpoints(clean, "duration")
+        .groupBy("date", "station")
+        .agg(
+            F.count_if(start).alias("departures"),
+            F.count_if(F.col("pos") == 1).alias("arrivals"),
+            F.count("*").alias("visits"),
+            F.sum(F.when(timed, F.col("duration"))).alias("totalDuration"),
+            F.count_if(timed).alias("durationCount"),
+        )
+    )
+
+
+def days_from_station_stats(stats: DataFrame) -> DataFrame:
+    """Per day: trips, duration sum and count, and average (null without a parsed duration)."""
+    days = stats.groupBy("date").agg(
+        F.sum("departures").alias("tripsCount"),
+        F.sum("totalDuration").alias("totalDuration"),
+        F.sum("durationCount").alias("durationCount"),
+    )
+    has = F.col("durationCount") > 0
+    return days.select(
+        "date",
+        "tripsCount",
+        F.when(has, F.col("totalDuration")).alias("totalDuration"),
+        F.when(has, F.col("durationCount")).alias("durationCount"),
+        F.when(has, F.col("totalDuration") / F.col("durationCount")).alias("averageDuration"),
+    )

@@ -17,7 +17,7 @@ from ridelog.operators import daily
 from ridelog.operators import messages as msg
 from ridelog.operators import ranking
 from ridelog.operators import trips as tr
-from ridelog.session import new_run_folder
+from ridelog.session import materialize, new_run_folder
 from ridelog.sources import tables
 from ridelog.sources import topics
 
@@ -162,19 +162,18 @@ def approx_duration_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_days(clean: DataFrame) -> DataFrame:
     """All published answers per day side by side, from one clean-trips input.
 
-    Day totals come from one aggregation over trips and both station rankings
-    from one aggregation over endpoints; the joins are on day-level results,
-    which adaptive execution broadcasts when they are small.
+    Everything derives from one aggregation per day and station, so the input is
+    read and parsed once; the stats are materialized in the checkpoint folder
+    because three branches read them. The day-level joins are on small per-day
+    results, which adaptive execution broadcasts.
     """
-    days = daily.daily_trips_and_duration(clean).select(
-        "date", "tripsCount", (F.col("totalDuration") / F.col("durationCount")).alias("averageDuration")
-    )
-    activity = daily.station_day_activity(clean)
-    departures = activity.where(F.col("departures") > 0).select("date", "station", F.col("departures").alias("trips"))
+    stats = materialize(daily.station_day_stats(clean))
+    days = daily.days_from_station_stats(stats).select("date", "tripsCount", "averageDuration")
+    departures = stats.where(F.col("departures") > 0).select("date", "station", F.col("departures").alias("trips"))
     popular = ranking.popular_station(departures).select(
         "date", F.col("station").alias("popularStation"), F.col("trips").alias("popularTrips")
     )
-    top = ranking.top_stations(activity.select("date", "station", "visits")).withColumnRenamed("stations", "topStations")
+    top = ranking.top_stations(stats.select("date", "station", "visits")).withColumnRenamed("stations", "topStations")
     return days.join(popular, "date", "left").join(top, "date", "left").select(
         "date", "tripsCount", "averageDuration", "popularStation", "popularTrips", "topStations"
     )
@@ -381,14 +380,16 @@ def encode_all_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _five_results(clean: DataFrame) -> dict[str, DataFrame]:
-    activity = daily.station_day_activity(clean)
-    departures = activity.where(F.col("departures") > 0).select("date", "station", F.col("departures").alias("trips"))
+    """The five published results, all derived from one aggregation per day and station, materialized once."""
+    stats = materialize(daily.station_day_stats(clean))
+    days = daily.days_from_station_stats(stats)
+    departures = stats.where(F.col("departures") > 0).select("date", "station", F.col("departures").alias("trips"))
     return {
-        "daily_avg_duration": daily.daily_avg_duration(clean),
-        "daily_trip_count": daily.daily_trip_count(clean),
+        "daily_avg_duration": days.where(F.col("durationCount").isNotNull()).select("date", "averageDuration"),
+        "daily_trip_count": days.select("date", "tripsCount"),
         "station_departures": departures,
         "popular_station": ranking.popular_station(departures),
-        "top_stations": ranking.top_stations(activity.select("date", "station", "visits")),
+        "top_stations": ranking.top_stations(stats.select("date", "station", "visits")),
     }
 
 

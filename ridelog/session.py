@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed shuffle partitions; UTC keeps
@@ -53,3 +53,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared work folder."""
     return f"{work_root(spark)}/ridelog/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several branches read, so their
+    common input is scanned and parsed once, and a lost executor never forces
+    that work to be redone.
+    """
+    work_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
