@@ -254,6 +254,11 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group: str = DEFAU
     return cm.unprocessed_messages(messages, points).select("partition", "offset", "resume_from")
 
 
+def late_trip_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message day and trip day: trips that arrived and the trip day's count so far, in one batch pass."""
+    return daily.late_trip_revisions(_clean(spark, tables_dir)).select("batch_day", "date", "added", "tripsCount")
+
+
 def merge_daily_results(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Incrementally update a stored per-day results table with the messages after a group's commits.
 

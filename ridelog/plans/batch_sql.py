@@ -343,3 +343,14 @@ REFERENCE_SQL = {
     "archive_file_audit": ARCHIVE_FILE_AUDIT_SQL,
     "archive_duplicate_lines": ARCHIVE_DUPLICATE_LINES_SQL,
 }
+
+LATE_TRIP_REVISIONS_SQL = CLEAN + f""",
+arrived AS (
+  SELECT strftime(CAST(timezone('UTC', "timestamp") AS DATE), '%Y-%m-%d') AS batch_day, date, count(*) AS added
+  FROM clean GROUP BY ALL
+)
+SELECT batch_day, date, added,
+       sum(added) OVER (PARTITION BY date ORDER BY batch_day ROWS UNBOUNDED PRECEDING)::BIGINT AS tripsCount
+FROM arrived"""
+
+REFERENCE_SQL["late_trip_revisions"] = LATE_TRIP_REVISIONS_SQL
