@@ -199,7 +199,6 @@ def stream_archive_then_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_result_stages(spark: SparkSession, layout: jobs.StreamLayout, trips) -> None:
     """Run the result stages over a clean trips stream, continuing from their checkpoints."""
-    for start in (jobs.start_avg_duration, jobs.start_trip_count, jobs.start_station_departures, jobs.start_station_visits):
-        start(trips(), layout).awaitTermination()
-    jobs.start_popular_station(spark, layout).awaitTermination()
-    jobs.start_top_stations(spark, layout).awaitTermination()
+    aggregates = (jobs.start_avg_duration, jobs.start_trip_count, jobs.start_station_departures, jobs.start_station_visits)
+    jobs.run_together([lambda start=start: start(trips(), layout) for start in aggregates])
+    jobs.run_together([lambda: jobs.start_popular_station(spark, layout), lambda: jobs.start_top_stations(spark, layout)])

@@ -60,14 +60,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(frame: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than task slots over all slots before heavy per-row work.
+
+    A large table already has many splits, so it is returned untouched and
+    never shuffled; only a small one (a single row group, say) is redistributed,
+    so that parsing its payloads is not left to one task.
+    """
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= slots:
+        return frame
+    return frame.repartition(slots)
+
+
 def read_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip topic as stored message rows."""
-    return read_table(spark, tables_dir, "trip_messages", MESSAGE_SCHEMA)
+    return spread_small_input(read_table(spark, tables_dir, "trip_messages", MESSAGE_SCHEMA))
 
 
 def read_trip_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the exported JSON-lines history files."""
-    return read_table(spark, tables_dir, "trip_archive", ARCHIVE_SCHEMA)
+    return spread_small_input(read_table(spark, tables_dir, "trip_archive", ARCHIVE_SCHEMA))
 
 
 def read_offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,9 +237,10 @@ def start_top_stations(spark: SparkSession, layout: StreamLayout, k: int = 3, tr
     return _start_update(tops, sink, layout.checkpoint("top_stations"), trigger, "top_stations")
 
 
-def _run(queries) -> None:
-    for start in queries:
-        query = start()
+def run_together(starts) -> None:
+    """Start independent streaming queries together and wait until each has consumed its input."""
+    queries = [start() for start in starts]
+    for query in queries:
         query.awaitTermination()
 
 
@@ -250,26 +251,30 @@ def run_all_results(
 
     Messages are decoded once by the ingest stage; the four running aggregates
     read the clean trips table and the two ranking stages read the count
-    changelogs. With ``availableNow`` the stages run to the end of the input one
-    after another and the layout is returned; with a processing-time trigger
-    they all start and keep running, and the started queries are returned.
+    changelogs. With ``availableNow`` the ingest runs to the end of the input,
+    then the four aggregates together, then the two ranking stages together,
+    and the layout is returned; with a processing-time trigger all seven
+    queries start and keep running, and the started queries are returned.
     """
     layout = StreamLayout(root)
     for folder in (layout.clean, layout.departures_changelog, layout.visits_changelog, layout.topics):
         _ensure_folder(spark, folder)
-    stages = [
-        lambda: start_ingest(spark, source, layout, trigger),
+    ingest = [lambda: start_ingest(spark, source, layout, trigger)]
+    aggregates = [
         lambda: start_avg_duration(clean_stream(spark, layout.clean), layout, trigger),
         lambda: start_trip_count(clean_stream(spark, layout.clean), layout, trigger),
         lambda: start_station_departures(clean_stream(spark, layout.clean), layout, trigger),
         lambda: start_station_visits(clean_stream(spark, layout.clean), layout, trigger),
+    ]
+    rankings = [
         lambda: start_popular_station(spark, layout, trigger),
         lambda: start_top_stations(spark, layout, k, trigger),
     ]
     if trigger == AVAILABLE_NOW:
-        _run(stages)
+        for stage in (ingest, aggregates, rankings):
+            run_together(stage)
         return layout
-    return [start() for start in stages]
+    return [start() for start in ingest + aggregates + rankings]
 
 
 def published_latest(spark: SparkSession, layout: StreamLayout, topic_names: tuple[str, ...] | None = None) -> DataFrame:
