@@ -119,11 +119,20 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, **options: str
     sink.save()
 
 
-def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
-    """Options for reading a topic with the Spark Kafka source from the given starting offsets."""
-    return {
+def kafka_source_options(
+    bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", min_partitions: int | None = None
+) -> dict[str, str]:
+    """Options for reading a topic with the Spark Kafka source from the given starting offsets.
+
+    ``min_partitions`` lets Spark split large offset ranges into several tasks,
+    so a partition made large by a hot message key is not read by one task.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
