@@ -109,7 +109,7 @@ def start_time_acceptable(value: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for a null payload or one that is empty or only white space."""
-    return text.isNull() | text.rlike(r"^\s*$")
+    return text.isNull() | text.rlike(r"(?U)^\s*$")
 
 
 def reject_reason(text: Column, parsed: Column) -> Column:

@@ -113,7 +113,8 @@ def approx_top_stations(clean: DataFrame, k: int = 3, counters: int = 2000) -> D
 
     Each input partition counts its endpoints per day and station, then keeps at
     most ``counters`` stations per day, lowering every kept count by the count of
-    the first dropped station (the Misra-Gries reduction). The summaries are
+    the first dropped station (the Misra-Gries reduction). Stations whose count falls to
+    zero stay candidates, so a day of equally busy stations is not lost. The summaries are
     summed across partitions, so each estimate is a lower bound within
     ``total visits / (counters + 1)`` of the exact count and the shuffle carries at
     most ``counters`` rows per day and partition, however many stations a day has.
@@ -128,7 +129,7 @@ def approx_top_stations(clean: DataFrame, k: int = 3, counters: int = 2000) -> D
         cutoff = frame[slot == counters].set_index("date")["visits"]
         kept = frame[slot < counters].copy()
         kept["visits"] = kept["visits"] - kept["date"].map(cutoff).fillna(0).astype("int64")
-        return kept[kept["visits"] > 0].set_index(["date", "station"])["visits"]
+        return kept.set_index(["date", "station"])["visits"]
 
     def summarise(batches):
         summary = None

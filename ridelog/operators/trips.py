@@ -49,8 +49,12 @@ def decode_text(frame: DataFrame, text: Column) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Decode every message of a trip topic; valid trips have a null ``reason``."""
-    return decode_text(messages, F.col("value").cast("string"))
+    """Decode every message of a trip topic; valid trips have a null ``reason``.
+
+    Bytes that are no UTF-8 are read as a replacement character, which is no JSON.
+    """
+    text = F.col("value").cast("string")
+    return decode_text(messages, F.when(text.isNull() | F.is_valid_utf8(text), text).otherwise(F.lit("\ufffd")))
 
 
 def valid_trips(decoded: DataFrame) -> DataFrame:

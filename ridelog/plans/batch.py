@@ -301,8 +301,8 @@ def backfill_archive_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the exported history into clean trips, store them partitioned by day and return them."""
     trips = arc.backfill_archive_trips(tables.read_trip_archive(spark, tables_dir))
     folder = new_run_folder(spark, "archive-trips") + "/clean_trips"
-    trips.write.mode("overwrite").partitionBy("date").parquet(folder)
-    return spark.read.parquet(folder).select(*arc.ARCHIVE_TRIP_COLUMNS)
+    trips.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(folder)
+    return spark.read.schema(tables.ARCHIVE_TRIPS_SCHEMA).parquet(folder).select(*arc.ARCHIVE_TRIP_COLUMNS)
 
 
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,13 +409,14 @@ def run_all_results(spark: SparkSession, messages: DataFrame, root: str, batch_i
     """Full batch run: decode the topic once into a stored clean table, overwrite five result tables, publish them.
 
     Storing the clean trips cuts the lineage: the five results read the stored
-    table instead of re-parsing every message. Result tables are overwritten, so
+    table instead of re-parsing every message. Trips are gathered by day before
+    writing, so files follow the data's size, and a hot day is split. Result tables are overwritten, so
     running again on the same input gives the same tables; the publish step
     writes each batch id once.
     """
     clean_folder = f"{root}/clean_trips"
-    tr.clean_trips(messages).write.mode("overwrite").partitionBy("date").parquet(clean_folder)
-    clean = spark.read.parquet(clean_folder)
+    tr.clean_trips(messages).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(clean_folder)
+    clean = spark.read.schema(tables.CLEAN_TRIPS_SCHEMA).parquet(clean_folder)
     results = _five_results(clean)
     for name, frame in results.items():
         frame.write.mode("overwrite").parquet(f"{root}/results/{name}")

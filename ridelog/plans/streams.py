@@ -41,7 +41,7 @@ def stream_ingest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the stored clean trips table; returns the stored table."""
     layout = _layout(spark, "stream-ingest")
     jobs.start_ingest(spark, _topic_source(tables_dir), layout).awaitTermination()
-    return spark.read.parquet(layout.clean).select(*tr.CLEAN_COLUMNS)
+    return spark.read.schema(tables.CLEAN_TRIPS_SCHEMA).parquet(layout.clean).select(*tr.CLEAN_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,10 +157,6 @@ def daily_results_from_topics(spark: SparkSession, layout: jobs.StreamLayout) ->
 
 DAY_INPUT_COLUMNS = ("date", "duration", "from_station", "to_station")
 
-ARCHIVE_TRIPS_SCHEMA = (
-    "file_name STRING, line_no BIGINT, duration DOUBLE, from_station STRING, to_station STRING, date STRING"
-)
-
 
 def stream_archive_then_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed the running results with the exported history, then continue them from the live topic.
@@ -179,7 +175,8 @@ def stream_archive_then_live(spark: SparkSession, tables_dir: str) -> DataFrame:
         jobs._ensure_folder(spark, folder)
     archive_clean = arc.backfill_archive_trips(archive_stream(spark, tables.table_path(tables_dir, "trip_archive")))
     (
-        archive_clean.writeStream.format("parquet")
+        archive_clean.repartition("date", F.pmod("line_no", F.lit(jobs.FILES_PER_DAY)))
+        .writeStream.format("parquet")
         .partitionBy("date")
         .option("checkpointLocation", layout.checkpoint("ingest_archive"))
         .trigger(availableNow=True)
@@ -188,7 +185,7 @@ def stream_archive_then_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
     def trips() -> DataFrame:
-        history = spark.readStream.schema(ARCHIVE_TRIPS_SCHEMA).parquet(archive_store).select(*DAY_INPUT_COLUMNS)
+        history = spark.readStream.schema(tables.ARCHIVE_TRIPS_SCHEMA).parquet(archive_store).select(*DAY_INPUT_COLUMNS)
         return history.unionByName(clean_stream(spark, live.clean).select(*DAY_INPUT_COLUMNS))
 
     _run_result_stages(spark, layout, trips)

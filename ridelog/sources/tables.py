@@ -44,6 +44,13 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# Clean trips as stored, from the topic and from exported history. The day is text, never
+# a date: folder names must not decide its type.
+CLEAN_TRIPS_SCHEMA = "partition INT, offset BIGINT, duration DOUBLE, from_station STRING, to_station STRING, date STRING"
+ARCHIVE_TRIPS_SCHEMA = (
+    "file_name STRING, line_no BIGINT, duration DOUBLE, from_station STRING, to_station STRING, date STRING"
+)
+
 TRIP_TOPIC = "bike-trips"
 
 
@@ -60,48 +67,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(frame: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than task slots over all slots before heavy per-row work.
-
-    A large table already has many splits, so it is returned untouched and
-    never shuffled; only a small one (a single row group, say) is redistributed,
-    so that parsing its payloads is not left to one task.
-    """
-    slots = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= slots:
-        return frame
-    return frame.repartition(slots)
-
-
 def read_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip topic as stored message rows."""
-    return spread_small_input(read_table(spark, tables_dir, "trip_messages", MESSAGE_SCHEMA))
+    return read_table(spark, tables_dir, "trip_messages", MESSAGE_SCHEMA)
 
 
 def read_trip_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the exported JSON-lines history files."""
-    return spread_small_input(read_table(spark, tables_dir, "trip_archive", ARCHIVE_SCHEMA))
+    return read_table(spark, tables_dir, "trip_archive", ARCHIVE_SCHEMA)
 
 
 def read_offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumer-group offset commits on the trip topic."""
     return read_table(spark, tables_dir, "offset_commits", COMMIT_SCHEMA)
-
-
-def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of JSON-lines export files straight from storage, in the archive table's shape.
-
-    Lines keep any carriage return and byte-order mark, exactly as a text reader
-    returns them. Line numbers are computed per file from byte offsets with one
-    window per file, so large files are never read by a single task twice.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(F.input_file_name().alias("file_name"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("pos"))
-    )
-    by_file = Window.partitionBy("file_name").orderBy("pos")
-    return raw.select("file_name", F.row_number().over(by_file).cast("bigint").alias("line_no"), "line")

@@ -9,9 +9,9 @@ Writing a batch id that already exists is a no-op, which makes a replayed
 micro-batch harmless.
 
 Keys map to partitions by hash, so all messages of a key share a partition.
-Offsets are ``batch_id * 2**40 + monotonically_increasing_id()``: unique and
-increasing within a partition as long as a batch has fewer than 128 Spark
-partitions, which :func:`append_messages` ensures by coalescing.
+A batch holds at most one message of a key, so the batch id serves as the offset
+of all its messages: a later message of a key always has a larger one, whatever
+the number of tasks or batches.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from ridelog.sources.tables import MESSAGE_SCHEMA
 
 DEFAULT_TOPIC_PARTITIONS = 6
-_MAX_BATCH_PARTITIONS = 64
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -79,13 +78,12 @@ def to_message_rows(messages: DataFrame, batch_id: int, partitions: int = DEFAUL
     if dict(messages.dtypes)["value"] == "string":
         value = F.encode(value, "UTF-8")
     key_bytes = F.encode(F.col("key"), "UTF-8") if dict(messages.dtypes)["key"] == "string" else F.col("key")
-    narrowed = messages.coalesce(_MAX_BATCH_PARTITIONS)
-    return narrowed.select(
+    return messages.select(
         key_bytes.alias("key"),
         value.alias("value"),
         F.col("topic"),
         F.pmod(F.xxhash64(key_bytes), F.lit(partitions)).cast("int").alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
+        F.lit(batch_id).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -118,11 +118,16 @@ def _average_rows(frame: DataFrame) -> DataFrame:
     return frame.select("date", (F.col("totalDuration") / F.col("durationCount")).alias("averageDuration"))
 
 
+# Each trigger writes at most so many files for a trip day, from as many tasks.
+FILES_PER_DAY = 4
+
+
 def start_ingest(spark: SparkSession, source, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Decode each message once and append the clean trips to a table partitioned by date, exactly once."""
     clean = tr.clean_trips(message_stream(spark, source))
     writer = (
-        clean.writeStream.format("parquet")
+        clean.repartition("date", F.pmod("offset", F.lit(FILES_PER_DAY)))
+        .writeStream.format("parquet")
         .partitionBy("date")
         .outputMode("append")
         .option("checkpointLocation", layout.checkpoint("ingest"))

@@ -68,7 +68,7 @@ def compact_changelog(spark: SparkSession, root: str, schema: str, key: tuple[st
 
     The compacted rows are written to a hidden folder first; then the consumed
     batch folders, which this library wrote, are removed and the compacted
-    folder takes the place of the last one. Readers that take the latest row
+    rows take the place of the last one. Readers that take the latest row
     per key see the same values before and after.
     """
     columns = [c.split()[0] for c in schema.split(",")]
@@ -82,9 +82,18 @@ def compact_changelog(spark: SparkSession, root: str, schema: str, key: tuple[st
     staging = f"{root}/_compacting/{uuid.uuid4().hex}"
     compacted.write.parquet(staging)
     consumed = [r[0] for r in rows.select("batch").distinct().collect()]
+    # The compacted rows join the last batch before anything is deleted. Until the end some rows
+    # are there twice with the same values, so a stop at any point loses no key.
+    fs, last = topics._filesystem(spark, topics.batch_path(root, last_batch))
+    _, staged = topics._filesystem(spark, staging)
+    replaced = [status.getPath() for status in fs.listStatus(last)]
+    for status in fs.listStatus(staged):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not fs.rename(status.getPath(), last.suffix(f"/{name}")):
+            raise RuntimeError(f"could not move compacted rows into {last}; nothing was deleted")
     for batch_id in consumed:
-        topics.remove_path(spark, topics.batch_path(root, batch_id))
-    fs, staged = topics._filesystem(spark, staging)
-    _, final = topics._filesystem(spark, topics.batch_path(root, last_batch))
-    fs.rename(staged, final)
+        if batch_id != last_batch:
+            topics.remove_path(spark, topics.batch_path(root, batch_id))
+    for path in replaced:
+        fs.delete(path, False)
     return spark.read.schema(f"{schema}, batch BIGINT").parquet(root).select(*columns)

@@ -20,10 +20,10 @@ def _land(spark, rows, folder):
 def test_restarts_give_the_batch_answer(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/deployment"
     rows = message_rows(GOLDEN)
-    for part in (rows[:2], rows[2:7], rows[7:]):
+    for step, part in enumerate((rows[:2], rows[2:7], rows[7:])):
         _land(spark, part, landing)
         jobs.run_all_results(spark, landing, root)
-        if part is rows[:2]:
+        if step == 0:
             first = jobs.published_results(spark, jobs.StreamLayout(root), (msg.AVG_DURATION_TOPIC,)).collect()
             assert [(r.date, r.averageDuration) for r in first] == [("2019-01-01", 795.0)]
     streamed = jobs.published_latest(spark, jobs.StreamLayout(root)).collect()
