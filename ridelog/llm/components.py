@@ -9,7 +9,9 @@ from ridelog.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map every linked node to the smallest node it can reach: columns ``node``, ``root``.
+    """Map each linked node to the smallest node it can reach: columns ``node``, ``root``.
+
+    The smallest nodes themselves are left out.
 
     ``links`` has two columns of one orderable type; direction, repeats, self links
     and nulls do not matter. Alternates two steps until nothing changes: each node

@@ -207,16 +207,15 @@ def find_leaks(
     items leak nothing; repeated rows are reported once for each row; other columns are ignored.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None)
-    wanted = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"), answer.cast("string").alias("answer"))
-    kinds = [docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()]
-    schema = f"`{id_col}` {kinds[0]}, `{item_id_col}` {kinds[1]}, cosine double, covered double"
+    wanted = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text"), answer.cast("string").alias("answer"))
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, `{item_id_col}` string, cosine double, covered double"
     blocks = max(1, -(-wanted.count() // ITEMS_AT_ONCE))
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         index = build_index(docs, wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block), text_col)
         if index:
             found = found.union(_search(docs.select(id_col, text_col), index, schema, found.columns))
-    return found
+    return found.withColumn(item_id_col, F.col(item_id_col).cast(benchmark.schema[item_id_col].dataType))
 
 
 def _search(docs: DataFrame, index: LatentIndex, schema: str, names: list[str]) -> DataFrame:
@@ -225,8 +224,8 @@ def _search(docs: DataFrame, index: LatentIndex, schema: str, names: list[str])
             pairs = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
             leaks = [(doc_id, *leak) for doc_id, text in pairs for leak in index.leaks_in(text.as_py())]
             if leaks:
-                columns = [pa.array(c) for c in zip(*leaks, strict=True)]
-                columns[0] = columns[0].cast(batch.schema.field(0).type)
+                kinds = [batch.schema.field(0).type, pa.string(), pa.float64(), pa.float64()]
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*leaks, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.mapInArrow(search, schema)

@@ -136,7 +136,8 @@ def nearest_neighbours(
 
     Equal vectors are folded into one before indexing, so a vector that makes up a third
     of the table costs one entry. Leaves larger than a block are split, and a query takes
-    from each block only candidates above a floor: its k-th best score within the sample.
+    from each block only candidates above a floor: its k-th best score among the sampled
+    vectors of the leaves it visits, so at least ``k`` pass.
     """
     spark = vectors.sparkSession
     rows = usable_vectors(vectors, id_col, vector_col)
@@ -156,18 +157,19 @@ def nearest_neighbours(
             yield pa.array([tree.visit(v, 1)[0] for v in _matrix(batch)], pa.int32())
 
     placed = materialize(distinct.select("rep", "vector", leaf_of("vector").alias("leaf")))
+    known_leaf = np.array([tree.visit(v, 1)[0] for v in known])
     visits = _visits_needed(placed, tree, known[:CALIBRATION_QUERIES], k, recall)
 
     @F.arrow_udf("leaves array<int>, floor double")
     def plan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            matrix, floors = _matrix(batch), []
-            for start in range(0, len(matrix), 512):
-                scores = matrix[start : start + 512] @ known.T
-                kth = np.partition(scores, -k - 1, axis=1)[:, -k - 1] if len(known) > k else np.full(len(scores), -np.inf)
-                floors.append(kth - 1e-9 * np.abs(kth) if len(known) > k else kth)
-            leaves = pa.array([tree.visit(v, visits) for v in matrix], pa.list_(pa.int32()))
-            yield pa.StructArray.from_arrays([leaves, pa.array(np.concatenate(floors or [np.empty(0)]))], ["leaves", "floor"])
+            leaves, floors = [], []
+            for vector in _matrix(batch):
+                leaves.append(tree.visit(vector, visits))
+                scores = known[np.isin(known_leaf, leaves[-1])] @ vector
+                floor = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
+                floors.append(floor - 1e-9 * abs(floor) if len(scores) > k else floor)
+            yield pa.StructArray.from_arrays([pa.array(leaves, pa.list_(pa.int32())), pa.array(floors, pa.float64())], ["leaves", "floor"])
 
     asked = usable_vectors(queries, id_col, vector_col)
     query_vectors = asked.groupBy("vector").agg(F.min("id").alias("query"))
