@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 128
 ITEMS_AT_ONCE = 2_000
 STEP_WORDS = 16
+WORDS_AT_ONCE = 4096 * STEP_WORDS
 MIN_COSINE = 0.5
 MIN_COVERED = 0.65
 _MARKS = string.punctuation + "…“”„‘’‚«»‹›–—¿¡·•"
@@ -95,27 +96,28 @@ class LatentIndex:
     vectors: np.ndarray
 
     def leaks_in(self, text: str | None) -> list[tuple[object, float, float]]:
-        """Items that a text leaks: id, best cosine and share covered."""
+        """Items that a text leaks: id, best cosine and share covered. Long texts are searched part by part."""
         words = word_numbers(text, self.vocabulary)
-        if not len(words):
-            return []
-        places = np.flatnonzero(words >= 0)
-        known = words[places]
-        steps = np.arange(0, len(words), STEP_WORDS)
-        sums = np.concatenate([np.zeros((1, self.latent.shape[1]), np.float32), np.cumsum(self.latent[known], axis=0)])
-        firsts = np.searchsorted(places, steps)
-        lasts = np.searchsorted(places, steps + 3 * STEP_WORDS)
-        windows = sums[lasts] - sums[firsts]
+        best: dict[int, tuple[float, float]] = {}
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            self._search(words, first, best)
+        return [(self.items[k].item_id, cosine, covered) for k, (covered, cosine) in sorted(best.items())]
+
+    def _search(self, words: np.ndarray, first: int, best: dict[int, tuple[float, float]]) -> None:
+        """Add to ``best`` the items leaked by the windows that start in the part of a text from word ``first``."""
+        part = words[first : first + WORDS_AT_ONCE + 2 * STEP_WORDS]
+        places = np.flatnonzero(part >= 0)
+        steps = np.arange(0, min(WORDS_AT_ONCE, len(words) - first), STEP_WORDS)
+        sums = np.concatenate([np.zeros((1, self.latent.shape[1]), np.float32), np.cumsum(self.latent[part[places]], axis=0)])
+        windows = sums[np.searchsorted(places, steps + 3 * STEP_WORDS)] - sums[np.searchsorted(places, steps)]
         cosines = windows @ self.vectors.T
         near = cosines >= MIN_COSINE * np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
-        best: dict[int, tuple[float, float]] = {}
         for window, k in np.argwhere(near).tolist():
-            start, margin = window * STEP_WORDS, len(self.items[k].words)
+            start, margin = first + window * STEP_WORDS, len(self.items[k].words)
             covered = self.items[k].covered(words[max(0, start - margin) : start + 3 * STEP_WORDS + margin].tolist())
             if covered >= MIN_COVERED:
                 cosine = float(cosines[window, k] / np.linalg.norm(windows[window]))
                 best[k] = max(best.get(k, (0.0, 0.0)), (covered, min(1.0, cosine)))
-        return [(self.items[k].item_id, cosine, covered) for k, (covered, cosine) in sorted(best.items())]
 
 
 def word_rarity(docs: DataFrame, vocabulary: dict[str, int], text_col: str = "text") -> np.ndarray:

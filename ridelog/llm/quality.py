@@ -23,6 +23,7 @@ SAMPLE_ROWS = 4000
 PASSAGE_WORDS = 64
 _HIDDEN, _ATTENTION = 24, 12
 _KINDS = 16
+_PASSAGES_AT_ONCE = 4096
 # Character kinds that tell prose from debris: one for each of these characters or sets, then general categories.
 _OWN_KIND = {".": 1, ",": 2, "!": 3, "?": 4, "|": 5, "#": 6, "$": 6, "%": 6, "&": 6, "*": 6, "@": 6, "^": 6, "~": 6, " ": 7}
 _CATEGORY_KIND = {"Ll": 8, "Lu": 9, "Lt": 9, "Lo": 10, "Nd": 11, "Pd": 12, "Ps": 13, "Pe": 13, "Cc": 14, "Co": 14, "Cn": 14}
@@ -54,14 +55,20 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             same = sum(a == b for a, b in zip(part, part[1:], strict=False))
             word_facts.append((len(set(part)) / n, same / n, min(len(joined) / n, 40) / 10, len(part) / PASSAGE_WORDS))
             passages.append(joined + " ")
+    blocks = [_kind_pairs(passages[k : k + _PASSAGES_AT_ONCE]) for k in range(0, len(passages), _PASSAGES_AT_ONCE)]
+    shares = np.concatenate(blocks) if blocks else np.empty((0, _KINDS * _KINDS), np.float32)
+    return np.hstack([shares, np.array(word_facts, np.float32).reshape(-1, 4)]), np.array(starts, np.int64)
+
+
+def _kind_pairs(passages: list[str]) -> np.ndarray:
+    """Square root of the share of each pair of kinds in each passage; every passage follows a space."""
     lengths = np.array([len(p) for p in passages])
-    points = np.frombuffer("".join(passages).encode("utf-32-le"), np.uint32)
+    points = np.frombuffer((" " + "".join(passages)).encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = _KIND[np.minimum(points, len(_KIND) - 1)]
     owner = np.repeat(np.arange(len(passages)), lengths)
-    pairs = owner[1:] * (_KINDS * _KINDS) + kinds[:-1] * _KINDS + kinds[1:]
+    pairs = owner * (_KINDS * _KINDS) + kinds[:-1] * _KINDS + kinds[1:]
     counts = np.bincount(pairs, minlength=len(passages) * _KINDS * _KINDS).reshape(len(passages), -1)
-    shares = np.sqrt(counts / lengths[:, None])
-    return np.hstack([shares, np.array(word_facts)]).astype(np.float32), np.array(starts)
+    return np.sqrt(counts / lengths[:, None]).astype(np.float32)
 
 
 @dataclass
