@@ -76,3 +76,17 @@ def unprocessed_messages(messages: DataFrame, points: DataFrame, topic: str = TR
     return messages.where(F.col("topic") == topic).join(F.broadcast(points), "partition").where(
         F.col("offset") >= F.col("resume_from")
     )
+
+
+def unread_groups(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Messages with ``unread``, the sorted list of consumer groups that still have to process them.
+
+    The resume points of all groups are one row per topic partition, so they are broadcast.
+    """
+    groups = commits.select("group_id", F.lit(TRIP_TOPIC).alias("topic")).distinct()
+    points = groups.join(end_offsets(messages), "topic").join(latest_commits(commits), [*COMMIT_KEY], "left")
+    point = F.struct("group_id", F.coalesce("committed_offset", "first_offset").alias("resume_from"))
+    per_partition = points.groupBy("topic", "partition").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    behind = F.filter("points", lambda p: p["resume_from"] <= F.col("offset"))
+    unread = F.coalesce(F.transform(behind, lambda p: p["group_id"]), F.array().cast("array<string>"))
+    return messages.join(F.broadcast(per_partition), ["topic", "partition"], "left").withColumn("unread", unread).drop("points")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.functions.trip_json import is_calendar_date
 from ridelog.operators.trips import trip_endpoints
 
 
@@ -148,6 +149,18 @@ def merge_day_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.withColumn("averageDuration", F.col("totalDuration") / F.col("durationCount"))
 
 
+def station_hour_profile(clean: DataFrame) -> DataFrame:
+    """Departures per start station and hour of day over all real calendar days, in local time as written.
+
+    Trips of 1970-01-01, which devices report after a clock reset, and start times without a readable hour are left out.
+    """
+    real_day = is_calendar_date(F.col("date")) & (F.col("date") != "1970-01-01")
+    timed = clean.where(real_day & F.col("start_time").rlike(r"(?s)^.{10}[ T](?:[01][0-9]|2[0-3])"))
+    return timed.groupBy(F.col("from_station").alias("station"), F.substring("start_time", 12, 2).cast("int").alias("hour")).agg(
+        F.count("*").alias("departures")
+    )
+
+
 def late_trip_revisions(clean_with_time: DataFrame) -> DataFrame:
     """Per message day and trip day: trips that arrived that day and the trip day's count so far.
 
@@ -166,8 +179,8 @@ def late_trip_revisions(clean_with_time: DataFrame) -> DataFrame:
     return arrived.withColumn("tripsCount", F.sum("added").over(so_far))
 
 
-def station_day_stats(clean: DataFrame) -> DataFrame:
-    """One aggregation per day and station that every daily answer can be derived from.
+def station_day_stats(clean: DataFrame, *keys: str) -> DataFrame:
+    """One aggregation per day and station (and further ``keys``) that every daily answer can be derived from.
 
     Departures, arrivals and visits come from the trip endpoints; the start row
     of each trip also carries its parsed duration, so day totals follow by
@@ -177,8 +190,8 @@ def station_day_stats(clean: DataFrame) -> DataFrame:
     start = F.col("pos") == 0
     timed = start & F.col("duration").isNotNull()
     return (
-        trip_endpoints(clean, "duration")
-        .groupBy("date", "station")
+        trip_endpoints(clean, "duration", *keys)
+        .groupBy(*keys, "date", "station")
         .agg(
             F.count_if(start).alias("departures"),
             F.count_if(F.col("pos") == 1).alias("arrivals"),

@@ -37,8 +37,13 @@ def popular_station_arrival(clean: DataFrame) -> DataFrame:
     """
     per_station = clean.groupBy("date", F.col("from_station").alias("station")).agg(
         F.count("*").alias("trips"),
-        F.max(F.struct(*[F.col(c) for c in MESSAGE_ORDER])).alias("reached"),
+        F.max(F.struct(*MESSAGE_ORDER)).alias("reached"),
     )
+    return first_to_reach(per_station)
+
+
+def first_to_reach(per_station: DataFrame) -> DataFrame:
+    """Leader per day of stations with their ``trips`` and when they ``reached`` them."""
     return per_station.groupBy("date").agg(
         F.min_by("station", F.struct(-F.col("trips"), F.col("reached"))).alias("station"),
         F.max("trips").alias("trips"),
@@ -83,13 +88,31 @@ def top_stations_arrival(clean: DataFrame, k: int = 3) -> DataFrame:
     endpoints = trip_endpoints(clean, *MESSAGE_ORDER)
     per_station = endpoints.groupBy("date", "station").agg(
         F.count("*").alias("visits"),
-        F.min(F.struct(*[F.col(c) for c in MESSAGE_ORDER], F.col("pos"))).alias("first_seen"),
+        F.min(F.struct(*MESSAGE_ORDER, "pos")).alias("first_seen"),
     )
+    return top_by_first_seen(per_station, k)
+
+
+def top_by_first_seen(per_station: DataFrame, k: int = 3) -> DataFrame:
+    """Names of the k stations per day with most ``visits``; ties go to the one ``first_seen`` earlier."""
     order = Window.partitionBy("date").orderBy(F.col("visits").desc(), F.col("first_seen").asc())
     ranked = per_station.select("date", "station", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
     return _ranked_names(ranked)
 
 
+def station_day_stats_in_order(clean: DataFrame) -> DataFrame:
+    """Per day and station what the daily answers need when message order breaks ties, from one aggregation."""
+    start = F.col("pos") == 0
+    return trip_endpoints(clean, "duration", *MESSAGE_ORDER).groupBy("date", "station").agg(
+        F.count_if(start).alias("departures"),
+        F.count("*").alias("visits"),
+        F.sum(F.when(start, F.col("duration"))).alias("totalDuration"),
+        F.count(F.when(start, F.col("duration"))).alias("durationCount"),
+        F.max(F.when(start, F.struct(*MESSAGE_ORDER))).alias("reached"),
+        F.min(F.struct(*MESSAGE_ORDER, "pos")).alias("first_seen"),
+    )
+
+
 def top_stations_ranked(top: DataFrame) -> DataFrame:
     """A day's published list as rows: date, 1-based rank and station."""
     return top.select("date", F.posexplode("stations").alias("rank", "station")).select(

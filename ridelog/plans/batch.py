@@ -167,13 +167,19 @@ def summarize_days(clean: DataFrame) -> DataFrame:
     because three branches read them. The day-level joins are on small per-day
     results, which adaptive execution broadcasts.
     """
-    stats = materialize(daily.station_day_stats(clean))
-    days = daily.days_from_station_stats(stats).select("date", "tripsCount", "averageDuration")
+    return _answers(materialize(daily.station_day_stats(clean)))
+
+
+def _answers(stats: DataFrame) -> DataFrame:
+    """The daily answers side by side, from counts per day and station."""
     departures = stats.where(F.col("departures") > 0).select("date", "station", F.col("departures").alias("trips"))
-    popular = ranking.popular_station(departures).select(
-        "date", F.col("station").alias("popularStation"), F.col("trips").alias("popularTrips")
-    )
-    top = ranking.top_stations(stats.select("date", "station", "visits")).withColumnRenamed("stations", "topStations")
+    return _side_by_side(stats, ranking.popular_station(departures), ranking.top_stations(stats.select("date", "station", "visits")))
+
+
+def _side_by_side(stats: DataFrame, popular: DataFrame, top: DataFrame) -> DataFrame:
+    days = daily.days_from_station_stats(stats).select("date", "tripsCount", "averageDuration")
+    popular = popular.select("date", F.col("station").alias("popularStation"), F.col("trips").alias("popularTrips"))
+    top = top.withColumnRenamed("stations", "topStations")
     return days.join(popular, "date", "left").join(top, "date", "left").select(
         "date", "tripsCount", "averageDuration", "popularStation", "popularTrips", "topStations"
     )
@@ -184,6 +190,18 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_days(_clean(spark, tables_dir))
 
 
+def daily_summary_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary with message order breaking ties in both rankings."""
+    stats = materialize(ranking.station_day_stats_in_order(_clean(spark, tables_dir)))
+    popular = ranking.first_to_reach(stats.where(F.col("departures") > 0).withColumn("trips", F.col("departures")))
+    return _side_by_side(stats, popular, ranking.top_by_first_seen(stats))
+
+
+def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures per start station and hour of day, to plan rebalancing around peaks."""
+    return daily.station_hour_profile(_clean(spark, tables_dir))
+
+
 # Audits ----------------------------------------------------------------------
 
 
@@ -254,6 +272,32 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group: str = DEFAU
     return cm.unprocessed_messages(messages, points).select("partition", "offset", "resume_from")
 
 
+def pending_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily answers that will change once a trailing consumer group catches up, before and after, for each group.
+
+    Trips are aggregated once, by day, station and the groups that have not read them; all
+    groups' answers come from those counts. A group's day and side stand in for the day
+    while the answers are computed.
+    """
+    messages, commits = tables.read_trip_messages(spark, tables_dir), tables.read_offset_commits(spark, tables_dir)
+    stats = materialize(daily.station_day_stats(tr.clean_messages(cm.unread_groups(messages, commits)), "unread"))
+    waiting = stats.select(F.explode("unread").alias("group_id"), "date", "departures").groupBy("group_id", "date")
+    waiting = materialize(waiting.agg(F.sum("departures").alias("unread_trips")))
+    sides = F.when(F.array_contains("unread", F.col("group_id")), F.array(F.lit("after"))).otherwise(F.array(F.lit("before"), F.lit("after")))
+    sided = waiting.select("group_id", "date").join(stats, "date").withColumn("side", F.explode(sides))
+    sums = [F.sum(c).alias(c) for c in ("departures", "visits", "totalDuration", "durationCount")]
+    answers = _answers(materialize(sided.groupBy(F.struct("group_id", "date", "side").alias("date"), "station").agg(*sums)))
+    names = {"tripsCount": "trips", "averageDuration": "average", "popularStation": "popular", "topStations": "top"}
+
+    def side(name: str) -> DataFrame:
+        answer = [F.col(c).alias(short + name.capitalize()) for c, short in names.items()]
+        return answers.where(F.col("date.side") == name).select("date.group_id", F.col("date.date").alias("date"), *answer)
+
+    both = waiting.join(side("after"), ["group_id", "date"]).join(side("before"), ["group_id", "date"], "left")
+    pairs = [short + when for short in names.values() for when in ("Before", "After")]
+    return both.withColumn("tripsBefore", F.coalesce("tripsBefore", F.lit(0))).select("group_id", "date", F.col("unread_trips").alias("unread"), *pairs)
+
+
 def late_trip_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message day and trip day: trips that arrived and the trip day's count so far, in one batch pass."""
     return daily.late_trip_revisions(_clean(spark, tables_dir)).select("batch_day", "date", "added", "tripsCount")

@@ -186,58 +186,62 @@ def start_station_visits(clean: DataFrame, layout: StreamLayout, trigger: str =
     return _start_update(daily.station_visits(clean), sink, layout.checkpoint("station_visits"), trigger, "station_visits")
 
 
-def start_popular_station(spark: SparkSession, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Second stage: the day's leader from the departure-count changelog; publishes changed days.
+LEADERS_SCHEMA = "date STRING, stations ARRAY<STRING>, counts ARRAY<BIGINT>"
 
-    A station's latest changelog row holds its highest count, so the arg-max
-    over all rows of a day is the arg-max over current counts.
-    """
-    _ensure_folder(spark, layout.departures_changelog)
-    changes = changelog_stream(spark, layout.departures_changelog, DEPARTURES_SCHEMA)
-    sink = PublishChanges("popular_station", layout.topics, msg.popular_station_messages)
-    leaders = ranking.popular_station(changes)
-    return _start_update(leaders, sink, layout.checkpoint("popular_station"), trigger, "popular_station")
 
-
-def top_k_updater(k: int):
-    """State function for applyInPandasWithState: keep a day's k most visited stations.
+def leaders_updater(k: int, with_counts: bool):
+    """State function for applyInPandasWithState: keep a day's k leading stations and report the days that change.
 
     The state holds only the k leaders. Counts never fall, so a station outside
     them can only overtake one through its own changelog row, which carries its
     full count; merging state and new rows and keeping the best k is exact.
+    A day changes when its names do or, ``with_counts``, when a leader's count does.
     """
 
     def update(key, batches, state):
         import pandas as pd
 
         (date,) = key
-        if state.exists:
-            stations, visits = state.get
-            best = pd.Series(list(visits), index=list(stations), dtype="int64")
-        else:
-            best = pd.Series(dtype="int64")
+        before = [list(part) for part in state.get] if state.exists else [[], []]
+        best = pd.Series(before[1], index=before[0], dtype="int64")
         for batch in batches:
-            latest = batch.groupby("station")["visits"].max()
+            latest = batch.groupby("station")["n"].max()
             best = pd.concat([best, latest]).groupby(level=0).max()
         ranked = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-        names = [name for name, _ in ranked]
-        state.update((names, [int(v) for _, v in ranked]))
-        yield pd.DataFrame({"date": [date], "stations": [names]})
+        after = [[name for name, _ in ranked], [int(n) for _, n in ranked]]
+        state.update(tuple(after))
+        if after[0] != before[0] or (with_counts and after[1] != before[1]):
+            yield pd.DataFrame({"date": [date], "stations": [after[0]], "counts": [after[1]]})
 
     return update
 
 
-def start_top_stations(spark: SparkSession, layout: StreamLayout, k: int = 3, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Second stage: the day's top-k list from the visit-count changelog; publishes the changed days."""
-    _ensure_folder(spark, layout.visits_changelog)
-    changes = changelog_stream(spark, layout.visits_changelog, VISITS_SCHEMA)
-    tops = changes.groupBy("date").applyInPandasWithState(
-        top_k_updater(k),
-        "date STRING, stations ARRAY<STRING>",
-        "stations ARRAY<STRING>, visits ARRAY<BIGINT>",
+def _leaders(changes: DataFrame, k: int, with_counts: bool) -> DataFrame:
+    """Changed leaders per day from a count changelog (``date``, ``station``, ``n``)."""
+    return changes.groupBy("date").applyInPandasWithState(
+        leaders_updater(k, with_counts),
+        LEADERS_SCHEMA,
+        "stations ARRAY<STRING>, counts ARRAY<BIGINT>",
         "update",
         GroupStateTimeout.NoTimeout,
     )
+
+
+def start_popular_station(spark: SparkSession, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Second stage: the day's leader from the departure-count changelog; publishes days whose leader or count changed."""
+    _ensure_folder(spark, layout.departures_changelog)
+    changes = changelog_stream(spark, layout.departures_changelog, DEPARTURES_SCHEMA).withColumnRenamed("trips", "n")
+    leaders = _leaders(changes, 1, with_counts=True)
+    leaders = leaders.select("date", F.col("stations")[0].alias("station"), F.col("counts")[0].alias("trips"))
+    sink = PublishChanges("popular_station", layout.topics, msg.popular_station_messages)
+    return _start_update(leaders, sink, layout.checkpoint("popular_station"), trigger, "popular_station")
+
+
+def start_top_stations(spark: SparkSession, layout: StreamLayout, k: int = 3, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Second stage: the day's top-k list from the visit-count changelog; publishes the days whose list changed."""
+    _ensure_folder(spark, layout.visits_changelog)
+    changes = changelog_stream(spark, layout.visits_changelog, VISITS_SCHEMA).withColumnRenamed("visits", "n")
+    tops = _leaders(changes, k, with_counts=False).select("date", "stations")
     sink = PublishChanges("top_stations", layout.topics, msg.top_stations_messages)
     return _start_update(tops, sink, layout.checkpoint("top_stations"), trigger, "top_stations")
 

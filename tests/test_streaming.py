@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridelog.operators import messages as msg
 from ridelog.operators import trips as tr
 from ridelog.plans import batch
+from ridelog.sources import topics
 from ridelog.sources.tables import MESSAGE_SCHEMA
 from ridelog.streaming import jobs
 
@@ -38,8 +39,6 @@ def test_restarts_give_the_batch_answer(spark, scratch):
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
-    from ridelog.sources import topics
-
     rows = spark.createDataFrame([("2019-01-01", 3)], "date string, tripsCount long")
     sink = jobs.PublishChanges("trip_count", f"{scratch}/topics", msg.trip_count_messages)
     sink(rows, 0)
@@ -68,3 +67,15 @@ def test_top_k_state_matches_exact_ranking(spark, scratch):
 
     want = {r.date: r.stations for r in ranking.top_stations(daily.station_visits(clean)).collect()}
     assert got == want
+
+
+def test_unchanged_leaders_are_not_published_again(spark, scratch):
+    # Made-up trips: the second run adds a departure elsewhere on the first day and a new leader on the second.
+    landing, root = f"{scratch}/landing", f"{scratch}/deployment"
+    trip = '{{"start_time":"2019-01-0{} 08:00:00","from_station_name":"{}","to_station_name":"Z"}}'
+    rows = message_rows([trip.format(*t) for t in ((1, "A"), (1, "A"), (2, "A"), (1, "B"), (2, "B"), (2, "B"))])
+    for part in (rows[:3], rows[3:]):
+        _land(spark, part, landing)
+        jobs.run_all_results(spark, landing, root)
+    published = topics.read_messages(spark, f"{root}/topics", (msg.POPULAR_STATION_TOPIC,)).select(F.col("key").cast("string").alias("day"))
+    assert sorted(r.day for r in published.collect()) == ["2019-01-01", "2019-01-02", "2019-01-02"]
