@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.sources.tables import TRIP_TOPIC
@@ -78,6 +81,26 @@ def unprocessed_messages(messages: DataFrame, points: DataFrame, topic: str = TR
     )
 
 
+def at_or_after(offsets: dict[int, int]) -> Column:
+    """Condition for messages at or after the given offset of their partition, in literals that a scan can use to skip data."""
+    terms = [(F.col("partition") == partition) & (F.col("offset") >= first) for partition, first in sorted(offsets.items())]
+    while len(terms) > 1:
+        terms = [reduce(or_, terms[k : k + 2]) for k in range(0, len(terms), 2)]
+    return terms[0] if terms else F.lit(False)
+
+
+def commits_at_end(messages: DataFrame, group: str, note: str) -> DataFrame:
+    """Commit records that put a group at the end of every partition."""
+    return end_offsets(messages).select(
+        F.lit(group).alias("group_id"),
+        "topic",
+        "partition",
+        F.col("end_offset").alias("committed_offset"),
+        F.current_timestamp().alias("commit_time"),
+        F.lit(note).alias("metadata"),
+    )
+
+
 def unread_groups(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages with ``unread``, the sorted list of consumer groups that still have to process them.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.functions.trip_json import utc_day
 from ridelog.operators import archive as arc
 from ridelog.operators import audit
 from ridelog.operators import commits as cm
@@ -324,15 +325,7 @@ def merge_daily_results(spark: SparkSession, tables_dir: str, group: str = DEFAU
     stored = spark.read.parquet(f"{root}/daily_results/version=0").drop("averageDuration")
     merged = daily.merge_day_totals(stored, daily.day_totals(tr.clean_messages(after)))
     merged.write.parquet(f"{root}/daily_results/version=1")
-    new_commit = cm.end_offsets(messages).select(
-        F.lit(group).alias("group_id"),
-        "topic",
-        "partition",
-        F.col("end_offset").alias("committed_offset"),
-        F.current_timestamp().alias("commit_time"),
-        F.lit("merge_daily_results").alias("metadata"),
-    )
-    new_commit.write.parquet(f"{root}/offset_commits")
+    cm.commits_at_end(messages, group, "merge_daily_results").write.parquet(f"{root}/offset_commits")
     return spark.read.parquet(f"{root}/daily_results/version=1").select(
         "date", "tripsCount", "totalDuration", "durationCount", "averageDuration"
     )
@@ -341,6 +334,34 @@ def merge_daily_results(spark: SparkSession, tables_dir: str, group: str = DEFAU
 # Exported history ------------------------------------------------------------
 
 
+def export_unread(spark: SparkSession, messages: DataFrame, commits: DataFrame, group: str, root: str) -> DataFrame:
+    """Write the messages a group has not read to JSON-lines files by month under ``root`` and commit the topic's end.
+
+    Returns the exported lines. They are stored first, so the topic is read once for all
+    months; the commit comes last, so a run that fails is done again in whole.
+    """
+    unread = cm.unprocessed_messages(messages, cm.resume_points(commits, messages, group))
+    text = F.col("value").cast("string")
+    lines = unread.where(F.col("value").isNotNull() & F.is_valid_utf8(text)).select(
+        "partition",
+        "offset",
+        F.concat(F.lit("exports/trips/"), F.date_format(utc_day(F.col("timestamp")), "yyyy-MM")).alias("folder"),
+        F.translate(text, "\n\r", "  ").alias("line"),
+    )
+    lines.write.parquet(f"{root}/exported")
+    exported = spark.read.parquet(f"{root}/exported")
+    for row in exported.select("folder").distinct().collect():
+        exported.where(F.col("folder") == row["folder"]).select("line").write.text(f"{root}/{row['folder']}")
+    cm.commits_at_end(messages, group, "export").write.parquet(f"{root}/offset_commits")
+    return exported
+
+
+def export_topic_history(spark: SparkSession, tables_dir: str, group: str = "trip-archiver") -> DataFrame:
+    """Export what an archiving group has not yet read, before the topic's retention deletes it."""
+    messages, commits = tables.read_trip_messages(spark, tables_dir), tables.read_offset_commits(spark, tables_dir)
+    return export_unread(spark, messages, commits, group, new_run_folder(spark, "export"))
+
+
 def backfill_archive_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the exported history into clean trips, store them partitioned by day and return them."""
     trips = arc.backfill_archive_trips(tables.read_trip_archive(spark, tables_dir))

@@ -112,28 +112,24 @@ def latest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.published_results(spark, layout)
 
 
-def kafka_starting_offsets(points: DataFrame, topic: str) -> str:
-    """Kafka ``startingOffsets`` JSON from resume points (one small row per topic partition)."""
-    offsets = {str(r["partition"]): int(r["resume_from"]) for r in points.collect()}
-    return json.dumps({topic: offsets})
+def kafka_starting_offsets(offsets: dict[int, int], topic: str) -> str:
+    """Kafka ``startingOffsets`` JSON from the offset to start at in each partition."""
+    return json.dumps({topic: {str(partition): first for partition, first in offsets.items()}})
 
 
 def stream_from_commits(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Trip-count stream started at a consumer group's committed offsets; returns the final count per day.
 
     With Kafka the resume points become ``startingOffsets`` (see
-    :func:`kafka_starting_offsets`) and earlier messages are never fetched. The
-    stored topic has no offset seek, so its stream is joined with the resume
-    points, a broadcast table of one row per partition, and starts at the same rows.
+    :func:`kafka_starting_offsets`) and earlier messages are never fetched. On the
+    stored topic they become a filter in the scan, which skips the parts of files before them.
     """
     messages = tables.read_trip_messages(spark, tables_dir)
     points = cm.resume_points(tables.read_offset_commits(spark, tables_dir), messages, group)
-    points_folder = new_run_folder(spark, "resume-points")
-    points.write.parquet(points_folder)
-    stored_points = spark.read.parquet(points_folder)
+    offsets = {r["partition"]: r["resume_from"] for r in points.collect()}
     layout = _layout(spark, "stream-from-commits")
-    stream = cm.unprocessed_messages(message_stream(spark, _topic_source(tables_dir)), stored_points)
-    clean = tr.clean_trips(stream.select(*tables.MESSAGE_SCHEMA.fieldNames()))
+    stream = message_stream(spark, _topic_source(tables_dir)).where((F.col("topic") == tables.TRIP_TOPIC) & cm.at_or_after(offsets))
+    clean = tr.clean_trips(stream)
     jobs.start_trip_count(clean, layout).awaitTermination()
     rows = jobs.published_results(spark, layout, (msg.TRIP_COUNT_TOPIC,))
     return rows.select("date", F.col("count").alias("tripsCount"))

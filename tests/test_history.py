@@ -15,6 +15,7 @@ from ridelog.operators import history
 from ridelog.operators import trips as tr
 from ridelog.plans import batch
 from ridelog.plans import history as jobs
+from ridelog.plans import streams
 from ridelog.sources import tables
 
 # Made-up payloads: one trip sent twice, two spellings of a station, and odd times.
@@ -30,7 +31,7 @@ PAYLOADS = [
 
 def test_history_has_each_trip_once_with_real_times(spark, scratch):
     messages_frame(spark, PAYLOADS).write.parquet(f"{scratch}/trip_messages.parquet")
-    lines = [("exports/a.jsonl", 1, "﻿" + PAYLOADS[0] + "\r"), ("exports/a.jsonl", 2, "{")]
+    lines = [("exports/a.jsonl", 1, "\ufeff" + PAYLOADS[0] + "\r"), ("exports/a.jsonl", 2, "{")]
     spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{scratch}/trip_archive.parquet")
     rows = {r.trip_id: tuple(r)[1:] for r in jobs.trip_history(spark, scratch).collect()}
     assert rows == {
@@ -72,7 +73,6 @@ def test_forecast_is_no_worse_than_the_mean_of_four_weeks(spark, data_root):
             past[r.from_station] += r["count"]
     error = sum((r.forecast - r.actual) ** 2 for r in rows)
     plain = sum((past[r.station] / 28 - r.actual) ** 2 for r in rows)
-    print("forecast error against the mean:", error / plain)
     assert len({r.date for r in rows}) == 7 and error <= 1.05 * plain
 
 
@@ -110,3 +110,24 @@ def test_hour_profile_leaves_out_unreadable_hours(spark):
     starts = ["2026-05-03 08:00:00", "2026-05-03T23:00", "2026-05-03 24:00:00", "1970-01-01 00:00:00", "2026-02-30 08:00:00", "2026-05-03"]
     clean = tr.clean_messages(messages_frame(spark, [TRIP.format(1, s, "", '"A"') for s in starts]))
     assert {tuple(r) for r in batch.daily.station_hour_profile(clean).collect()} == {("A", 8, 1), ("A", 23, 1)}
+
+
+def test_export_writes_unread_messages_once(spark, scratch):
+    messages = messages_frame(spark, ["read before", "first\nline", "", None, "last"])
+    commit = [("archive", "bike-trips", 0, 1, dt.datetime(2019, 1, 1), None)]
+    commits = spark.createDataFrame(commit, tables.COMMIT_SCHEMA)
+    rows = batch.export_unread(spark, messages, commits, "archive", f"{scratch}/first").collect()
+    assert sorted((r.offset, r.folder, r.line) for r in rows) == [(k, "exports/trips/2019-01", t) for k, t in ((1, "first line"), (2, ""), (4, "last"))]
+    written = spark.read.text(f"{scratch}/first/exports/trips/2019-01").collect()
+    assert sorted(r.value for r in written) == ["", "first line", "last"]
+    commits = commits.unionByName(spark.read.schema(tables.COMMIT_SCHEMA).parquet(f"{scratch}/first/offset_commits"))
+    assert batch.export_unread(spark, messages, commits, "archive", f"{scratch}/second").count() == 0
+
+
+def test_stream_starts_at_the_committed_offsets(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    messages, commits = tables.read_trip_messages(spark, tables_dir), tables.read_offset_commits(spark, tables_dir)
+    unread = cm.unprocessed_messages(messages, cm.resume_points(commits, messages, "trip-archiver"))
+    expected = [tuple(r) for r in batch.daily.daily_trip_count(tr.clean_messages(unread)).collect()]
+    found = [tuple(r) for r in streams.stream_from_commits(spark, tables_dir, "trip-archiver").collect()]
+    assert expected and frames.differences(found, expected)[0] == 0
