@@ -77,6 +77,19 @@ def variant_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def written_text(text: Column, value: Column, name: str) -> Column:
+    """A scalar field as text, with a number as the payload spells it: ``1.50`` stays ``1.50``.
+
+    The parsed value keeps no trailing zeros or exponents. Its spelling is looked up in the
+    payload behind the field's last name and taken when it stands for the same number.
+    """
+    spelled = F.regexp_extract(text, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    kind = json_kind(value)
+    fractional = kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    same = spelled.try_cast("double") == variant_text(value).try_cast("double")
+    return F.when(fractional & same, spelled).otherwise(variant_text(value))
+
+
 def trip_id_value(value: Column) -> Column:
     """Integer trip id of a parsed field, or null when absent, null, empty or not acceptable."""
     kind = json_kind(value)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions import trip_json as tj
+from ridelog.operators.audit import sharing_text
 from ridelog.operators.trips import decode_text, with_clean_columns
 
 ARCHIVE_TRIP_COLUMNS = ("file_name", "line_no", "date", "duration", "from_station", "to_station")
@@ -70,8 +71,7 @@ def archive_file_audit(archive: DataFrame) -> DataFrame:
 def archive_duplicate_lines(archive: DataFrame) -> DataFrame:
     """Line texts exported more than once, with copies, files holding them and the first place they occur."""
     return (
-        normalized_lines(archive)
-        .where(F.col("text") != "")
+        sharing_text(normalized_lines(archive).where(F.col("text") != ""), "text")
         .groupBy(F.col("text").alias("line"))
         .agg(
             F.count("*").alias("copies"),

@@ -23,10 +23,20 @@ def message_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def sharing_text(rows: DataFrame, text: str) -> DataFrame:
+    """Rows whose text may occur again, by a hash of it: all that do, and hardly any other.
+
+    Counting hashes shuffles no texts, so an exact comparison afterwards moves those of likely copies only.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(text))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where(F.col("n") >= 2)
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Message values sent more than once, with their count and the earliest copy by time, partition, offset."""
     return (
-        messages.where(F.col("value").isNotNull())
+        sharing_text(messages.where(F.col("value").isNotNull()), "value")
         .groupBy("value")
         .agg(
             F.count("*").alias("copies"),
@@ -111,11 +121,14 @@ def late_arrivals(clean: DataFrame) -> DataFrame:
 
 
 def repeated_trip_ids(valid_decoded: DataFrame) -> DataFrame:
-    """Trip ids carried by two or more valid messages, with how many distinct raw values they had."""
+    """Trip ids carried by two or more valid messages, with how many distinct raw values they had.
+
+    Values are told apart by their SHA-256 digests, so no payload is shuffled.
+    """
     return (
         valid_decoded.where(F.col("trip_id").isNotNull())
         .groupBy("trip_id")
-        .agg(F.count("*").alias("copies"), F.count_distinct("value").alias("distinct_values"))
+        .agg(F.count("*").alias("copies"), F.count_distinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"))
         .where(F.col("copies") >= 2)
     )
 

@@ -7,10 +7,10 @@ day or station never ships its individual trips across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelog.functions.trip_json import is_calendar_date
+from ridelog.functions.trip_json import is_calendar_date, utc_day
 from ridelog.operators.trips import trip_endpoints
 
 
@@ -161,22 +161,25 @@ def station_hour_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def arrivals_by_message_day(clean_with_time: DataFrame) -> DataFrame:
+    """Trips of each trip day that reached the topic on each UTC message day."""
+    batch_day = F.date_format(utc_day(F.col("timestamp")), "yyyy-MM-dd").alias("batch_day")
+    return clean_with_time.select(batch_day, "date").groupBy("batch_day", "date").agg(F.count("*").alias("added"))
+
+
+def with_running_count(arrivals: DataFrame) -> DataFrame:
+    """Add ``tripsCount``: the trip day's count up to and including each message day."""
+    so_far = Window.partitionBy("date").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return arrivals.withColumn("tripsCount", F.sum("added").over(so_far))
+
+
 def late_trip_revisions(clean_with_time: DataFrame) -> DataFrame:
     """Per message day and trip day: trips that arrived that day and the trip day's count so far.
 
-    This is the changelog a daily trip count emits when the topic is processed
-    one UTC message day per trigger, computed in one pass: one aggregation by
-    (message day, trip day) and a running sum per trip day.
+    These are the values a daily trip count passes through when the topic is read one
+    UTC message day at a time: one aggregation and a running sum over its few rows.
     """
-    from pyspark.sql import Window
-
-    from ridelog.functions.trip_json import utc_day
-
-    arrived = clean_with_time.select(
-        F.date_format(utc_day(F.col("timestamp")), "yyyy-MM-dd").alias("batch_day"), "date"
-    ).groupBy("batch_day", "date").agg(F.count("*").alias("added"))
-    so_far = Window.partitionBy("date").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return arrived.withColumn("tripsCount", F.sum("added").over(so_far))
+    return with_running_count(arrivals_by_message_day(clean_with_time))
 
 
 def station_day_stats(clean: DataFrame, *keys: str) -> DataFrame:

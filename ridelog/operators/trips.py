@@ -40,10 +40,7 @@ def decode_text(frame: DataFrame, text: Column) -> DataFrame:
         *[c for c in frame.columns],
         tj.trip_id_value(j["trip_id"]).alias("trip_id"),
         tj.variant_text(j["start_time"]).alias("start_time"),
-        tj.variant_text(j["end_time"]).alias("end_time"),
-        tj.variant_text(j["tripduration"]).alias("tripduration"),
-        tj.variant_text(j["from_station_name"]).alias("from_station_name"),
-        tj.variant_text(j["to_station_name"]).alias("to_station_name"),
+        *[tj.written_text(F.col("__text"), j[name], name).alias(name) for name in tj.SCALAR_FIELDS],
         tj.reject_reason(F.col("__text"), j).alias("reason"),
     )
 

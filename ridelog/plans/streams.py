@@ -22,6 +22,7 @@ from ridelog.plans.batch import DEFAULT_GROUP
 from ridelog.session import new_run_folder
 from ridelog.sources import tables
 from ridelog.streaming import jobs
+from ridelog.streaming.compaction import changelog_latest
 from ridelog.streaming.sources import archive_stream, message_stream
 
 
@@ -79,7 +80,7 @@ def stream_station_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running visits per day and station as a changelog; returns the latest changelog row per pair."""
     layout = _layout(spark, "stream-station-visits")
     jobs.start_station_visits(_clean_from_topic(spark, tables_dir), layout).awaitTermination()
-    return jobs.changelog_latest(spark, layout.visits_changelog, jobs.VISITS_SCHEMA, ("date", "station"))
+    return changelog_latest(spark, layout.visits_changelog, jobs.VISITS_SCHEMA, ("date", "station"))
 
 
 def stream_popular_station(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,18 +39,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder this library created in the same run."""
-    fs, p = _filesystem(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one committed batch."""
     return f"{root}/batch={batch_id}"
 
 
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """Largest batch id committed under a folder; None when there is none."""
+    fs, folder = _filesystem(spark, root)
+    if not fs.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=None)
+
+
 def commit_batch(frame: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write one batch under ``<root>/batch=<batch_id>`` atomically; False (and nothing run) when it was already there."""
     spark = frame.sparkSession
@@ -108,13 +110,17 @@ def read_messages(spark: SparkSession, root: str, topics: tuple[str, ...] | None
     return frame
 
 
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, **options: str) -> None:
-    """Write messages (topic, key, value) to Kafka; needs the Spark Kafka connector on the classpath."""
-    writer = messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-    sink = writer.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-    for key, value in options.items():
-        sink = sink.option(key, value)
-    sink.save()
+def kafka_rows(messages: DataFrame) -> DataFrame:
+    """Messages (topic, key, value) with the columns and types that the Kafka sink takes."""
+    return messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
+def publish_to_kafka(messages: DataFrame, options: dict[str, str]) -> None:
+    """Write messages to Kafka; needs the Spark Kafka connector on the classpath.
+
+    ``options`` are those of the Kafka sink, at least ``kafka.bootstrap.servers``.
+    """
+    kafka_rows(messages).write.format("kafka").options(**options).save()
 
 
 def kafka_source_options(

@@ -6,6 +6,7 @@ Stage layout under one root folder::
     quarantine/                  exactly-once file sink of rejected messages
     changelog/departures/        per-trigger changed departure counts (batch=<id>)
     changelog/visits/            per-trigger changed visit counts (batch=<id>)
+    changelog/arrivals/          per-trigger changed arrivals per message day and trip day (batch=<id>)
     topics/                      published result messages (batch=<id>/topic=<name>)
     checkpoints/<stage>/         offsets and state of each streaming query
 
@@ -35,9 +36,11 @@ from ridelog.operators import messages as msg
 from ridelog.operators import ranking
 from ridelog.operators import trips as tr
 from ridelog.sources import topics
+from ridelog.streaming.compaction import changelog_latest
 from ridelog.streaming.sources import changelog_stream, clean_stream, message_stream
 
 DEPARTURES_SCHEMA = "date STRING, station STRING, trips BIGINT"
+ARRIVALS_SCHEMA = "batch_day STRING, date STRING, added BIGINT"
 VISITS_SCHEMA = "date STRING, station STRING, visits BIGINT"
 
 AVAILABLE_NOW = "availableNow"
@@ -45,9 +48,10 @@ AVAILABLE_NOW = "availableNow"
 
 @dataclass(frozen=True)
 class StreamLayout:
-    """Folders of one streaming deployment."""
+    """Folders of one streaming deployment, and Kafka sink options if its results go to Kafka topics."""
 
     root: str
+    kafka: dict[str, str] | None = None
 
     @property
     def clean(self) -> str:
@@ -65,6 +69,10 @@ class StreamLayout:
     def departures_changelog(self) -> str:
         return f"{self.root}/changelog/departures"
 
+    @property
+    def arrivals_changelog(self) -> str:
+        return f"{self.root}/changelog/arrivals"
+
     @property
     def visits_changelog(self) -> str:
         return f"{self.root}/changelog/visits"
@@ -86,11 +94,16 @@ def _with_trigger(writer, trigger: str):
 
 
 class PublishChanges:
-    """foreachBatch sink: append a trigger's changed rows to a changelog and/or publish them as messages."""
+    """foreachBatch sink: append a trigger's changed rows to a changelog and/or publish them as messages.
+
+    Messages go to the folder topics of the deployment, or to Kafka when its layout has
+    options for that. A batch replayed after a failure is skipped by the folders; Kafka
+    gets its messages again, with the same values for the same keys.
+    """
 
-    def __init__(self, stage, topics_root=None, encode=None, changelog_root=None, changelog_columns=(), keep=None):
+    def __init__(self, stage, layout, encode=None, changelog_root=None, changelog_columns=(), keep=None):
         self.stage = stage
-        self.topics_root = topics_root
+        self.layout = layout
         self.encode = encode
         self.changelog_root = changelog_root
         self.changelog_columns = tuple(changelog_columns)
@@ -104,14 +117,21 @@ class PublishChanges:
         # when an earlier attempt already committed its output, by a no-op run,
         # so that the stateful stage still commits its state for this batch.
         if self.changelog_root:
-            if not topics.commit_batch(batch.select(*self.changelog_columns), self.changelog_root, batch_id):
-                batch.write.format("noop").mode("overwrite").save()
-            if self.topics_root:
-                committed = spark.read.parquet(topics.batch_path(self.changelog_root, batch_id))
-                topics.append_messages(self.encode(committed), self.topics_root, batch_id, stage=self.stage)
-        elif self.topics_root:
-            if not topics.append_messages(self.encode(batch), self.topics_root, batch_id, stage=self.stage):
-                batch.write.format("noop").mode("overwrite").save()
+            written = topics.commit_batch(batch.select(*self.changelog_columns), self.changelog_root, batch_id)
+            if self.encode:
+                self._publish(spark.read.parquet(topics.batch_path(self.changelog_root, batch_id)), batch_id)
+        else:
+            written = self._publish(batch, batch_id)
+        if not written:
+            batch.write.format("noop").mode("overwrite").save()
+
+    def _publish(self, rows: DataFrame, batch_id: int) -> bool:
+        """Send rows as messages; False when an earlier attempt had already sent them."""
+        messages = self.encode(rows)
+        if self.layout.kafka:
+            topics.publish_to_kafka(messages, self.layout.kafka)
+            return True
+        return topics.append_messages(messages, self.layout.topics, batch_id, stage=self.stage)
 
 
 def _average_rows(frame: DataFrame) -> DataFrame:
@@ -154,7 +174,7 @@ def start_avg_duration(clean: DataFrame, layout: StreamLayout, trigger: str = AV
     totals = daily.daily_trips_and_duration(clean)
     sink = PublishChanges(
         "avg_duration",
-        layout.topics,
+        layout,
         lambda b: msg.avg_duration_messages(_average_rows(b)),
         keep=F.col("durationCount") > 0,
     )
@@ -163,7 +183,7 @@ def start_avg_duration(clean: DataFrame, layout: StreamLayout, trigger: str = AV
 
 def start_trip_count(clean: DataFrame, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running trip count per day; publishes the changed days."""
-    sink = PublishChanges("trip_count", layout.topics, msg.trip_count_messages)
+    sink = PublishChanges("trip_count", layout, msg.trip_count_messages)
     return _start_update(daily.daily_trip_count(clean), sink, layout.checkpoint("trip_count"), trigger, "trip_count")
 
 
@@ -171,7 +191,7 @@ def start_station_departures(clean: DataFrame, layout: StreamLayout, trigger: st
     """Running departures per day and station; publishes changed pairs and appends them to the changelog."""
     sink = PublishChanges(
         "station_departures",
-        layout.topics,
+        layout,
         msg.station_departure_messages,
         changelog_root=layout.departures_changelog,
         changelog_columns=("date", "station", "trips"),
@@ -182,10 +202,27 @@ def start_station_departures(clean: DataFrame, layout: StreamLayout, trigger: st
 
 def start_station_visits(clean: DataFrame, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running visits per day and station; appends each trigger's changed totals to the visits changelog."""
-    sink = PublishChanges("station_visits", changelog_root=layout.visits_changelog, changelog_columns=("date", "station", "visits"))
+    sink = PublishChanges("station_visits", layout, changelog_root=layout.visits_changelog, changelog_columns=("date", "station", "visits"))
     return _start_update(daily.station_visits(clean), sink, layout.checkpoint("station_visits"), trigger, "station_visits")
 
 
+def start_arrivals(messages: DataFrame, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Running count of trips per message day and trip day; appends each trigger's changed counts to their changelog."""
+    arrivals = daily.arrivals_by_message_day(tr.clean_messages(messages))
+    sink = PublishChanges("arrivals", layout, changelog_root=layout.arrivals_changelog, changelog_columns=("batch_day", "date", "added"))
+    return _start_update(arrivals, sink, layout.checkpoint("arrivals"), trigger, "arrivals")
+
+
+def late_trip_changelog(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """How each trip day's count grew by message day, from the arrivals changelog.
+
+    No day is ever closed: trips weeks late still revise theirs. The rows do not depend
+    on how messages fell into triggers.
+    """
+    arrived = changelog_latest(spark, layout.arrivals_changelog, ARRIVALS_SCHEMA, ("batch_day", "date"))
+    return daily.with_running_count(arrived)
+
+
 LEADERS_SCHEMA = "date STRING, stations ARRAY<STRING>, counts ARRAY<BIGINT>"
 
 
@@ -233,7 +270,7 @@ def start_popular_station(spark: SparkSession, layout: StreamLayout, trigger: st
     changes = changelog_stream(spark, layout.departures_changelog, DEPARTURES_SCHEMA).withColumnRenamed("trips", "n")
     leaders = _leaders(changes, 1, with_counts=True)
     leaders = leaders.select("date", F.col("stations")[0].alias("station"), F.col("counts")[0].alias("trips"))
-    sink = PublishChanges("popular_station", layout.topics, msg.popular_station_messages)
+    sink = PublishChanges("popular_station", layout, msg.popular_station_messages)
     return _start_update(leaders, sink, layout.checkpoint("popular_station"), trigger, "popular_station")
 
 
@@ -242,7 +279,7 @@ def start_top_stations(spark: SparkSession, layout: StreamLayout, k: int = 3, tr
     _ensure_folder(spark, layout.visits_changelog)
     changes = changelog_stream(spark, layout.visits_changelog, VISITS_SCHEMA).withColumnRenamed("visits", "n")
     tops = _leaders(changes, k, with_counts=False).select("date", "stations")
-    sink = PublishChanges("top_stations", layout.topics, msg.top_stations_messages)
+    sink = PublishChanges("top_stations", layout, msg.top_stations_messages)
     return _start_update(tops, sink, layout.checkpoint("top_stations"), trigger, "top_stations")
 
 
@@ -254,7 +291,7 @@ def run_together(starts) -> None:
 
 
 def run_all_results(
-    spark: SparkSession, source, root: str, trigger: str = AVAILABLE_NOW, k: int = 3
+    spark: SparkSession, source, root: str, trigger: str = AVAILABLE_NOW, k: int = 3, kafka: dict[str, str] | None = None
 ) -> list[StreamingQuery] | StreamLayout:
     """One streaming deployment from the trip topic to the five result topics.
 
@@ -264,8 +301,11 @@ def run_all_results(
     then the four aggregates together, then the two ranking stages together,
     and the layout is returned; with a processing-time trigger all seven
     queries start and keep running, and the started queries are returned.
+
+    Results are published to folder topics below ``root``, or to Kafka with ``kafka`` as
+    the options of its sink, such as ``{"kafka.bootstrap.servers": "broker:9092"}``.
     """
-    layout = StreamLayout(root)
+    layout = StreamLayout(root, kafka)
     for folder in (layout.clean, layout.departures_changelog, layout.visits_changelog, layout.topics):
         _ensure_folder(spark, folder)
     ingest = [lambda: start_ingest(spark, source, layout, trigger)]
@@ -296,12 +336,3 @@ def published_results(spark: SparkSession, layout: StreamLayout, topic_names: tu
     """Latest published message per key, decoded into typed result rows."""
     latest = msg.latest_per_key(topics.read_messages(spark, layout.topics, topic_names))
     return msg.decode_result_messages(latest)
-
-
-def changelog_latest(spark: SparkSession, root: str, schema: str, key: tuple[str, ...]) -> DataFrame:
-    """The last committed row per key of a changelog folder."""
-    columns = [c.split()[0] for c in schema.split(",")]
-    rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(root)
-    value_columns = [c for c in columns if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_columns), F.col("batch")).alias("v"))
-    return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in value_columns])

@@ -173,3 +173,13 @@ def test_station_visit_map_and_ranked_rows(golden_clean):
         ("2019-01-01", 2, "Elm"),
         ("2019-01-01", 3, "Ash"),
     ]
+
+
+def test_numbers_keep_their_spelling(spark):
+    payloads = [
+        '{%s,"tripduration":390.0,"from_station_name":1.50,"to_station_name":1e3}' % AT,
+        '{%s,"from_station_name":2,"from_station_name" : -0.10} "from_station_name":7.5' % AT,
+    ]
+    rows = tr.decode_trips(messages_frame(spark, payloads)).orderBy("offset").collect()
+    assert (rows[0].tripduration, rows[0].from_station_name, rows[0].to_station_name) == ("390.0", "1.50", "1e3")
+    assert float(rows[1].from_station_name) == -0.1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import frames
+import pytest
 from messages import GOLDEN, message_rows
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from ridelog.operators import trips as tr
 from ridelog.plans import batch
 from ridelog.sources import topics
 from ridelog.sources.tables import MESSAGE_SCHEMA
-from ridelog.streaming import jobs
+from ridelog.streaming import compaction, jobs
+from ridelog.streaming.sources import message_stream
 
 
 def _land(spark, rows, folder):
@@ -40,7 +42,7 @@ def test_restarts_give_the_batch_answer(spark, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     rows = spark.createDataFrame([("2019-01-01", 3)], "date string, tripsCount long")
-    sink = jobs.PublishChanges("trip_count", f"{scratch}/topics", msg.trip_count_messages)
+    sink = jobs.PublishChanges("trip_count", jobs.StreamLayout(scratch), msg.trip_count_messages)
     sink(rows, 0)
     sink(spark.createDataFrame([("2019-01-01", 99)], "date string, tripsCount long"), 0)
     stored = topics.read_messages(spark, f"{scratch}/topics").select(F.col("value").cast("string")).collect()
@@ -79,3 +81,61 @@ def test_unchanged_leaders_are_not_published_again(spark, scratch):
         jobs.run_all_results(spark, landing, root)
     published = topics.read_messages(spark, f"{root}/topics", (msg.POPULAR_STATION_TOPIC,)).select(F.col("key").cast("string").alias("day"))
     assert sorted(r.day for r in published.collect()) == ["2019-01-01", "2019-01-02", "2019-01-02"]
+
+
+def test_results_can_go_to_kafka(spark, scratch, monkeypatch):
+    sent = []
+
+    def record(messages, options):
+        rows = topics.kafka_rows(messages)
+        assert dict(rows.dtypes) == {"topic": "string", "key": "binary", "value": "binary"}
+        sent.extend((r.topic, bytes(r.key).decode(), bytes(r.value), options) for r in rows.collect())
+
+    monkeypatch.setattr(topics, "publish_to_kafka", record)
+    options = {"kafka.bootstrap.servers": "broker:9092"}
+    _land(spark, message_rows(GOLDEN), f"{scratch}/landing")
+    jobs.run_all_results(spark, f"{scratch}/landing", f"{scratch}/deployment", kafka=options)
+    expected = batch._five_results_messages(tr.clean_messages(spark.read.parquet(f"{scratch}/landing"))).collect()
+    assert frames.differences([row[:3] for row in sent], [tuple(r) for r in expected])[0] == 0
+    assert all(row[3] == options for row in sent)
+
+
+def test_late_trips_revise_their_day(spark, scratch):
+    # Made-up trips of one day that arrive over three days, in triggers that cut a message day in two.
+    trip = '{"start_time":"2019-01-01 08:00:00"}'
+    rows = message_rows([trip] * 5, seconds_apart=43_200)
+    layout = jobs.StreamLayout(scratch)
+    for part in (rows[:1], rows[1:4], rows[4:]):
+        _land(spark, part, f"{scratch}/landing")
+        jobs.start_arrivals(message_stream(spark, f"{scratch}/landing"), layout).awaitTermination()
+    found = sorted(tuple(r) for r in jobs.late_trip_changelog(spark, layout).collect())
+    assert found == [
+        ("2019-01-01", "2019-01-01", 2, 2),
+        ("2019-01-02", "2019-01-01", 2, 4),
+        ("2019-01-03", "2019-01-01", 1, 5),
+    ]
+
+
+def test_compaction_keeps_latest_rows_and_unread_batches(spark, scratch, monkeypatch):
+    key, schema, root = ("date", "station"), jobs.VISITS_SCHEMA, f"{scratch}/visits"
+
+    def commit(number, *rows):
+        topics.commit_batch(spark.createDataFrame(list(rows), schema), root, number)
+
+    def latest():
+        return sorted(tuple(r) for r in compaction.changelog_latest(spark, root, schema, key).collect())
+
+    commit(0, ("d", "A", 1), ("d", "B", 1))
+    commit(1, ("d", "A", 2))
+    with monkeypatch.context() as broken:
+        broken.setattr(topics, "commit_batch", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            compaction.compact_changelog(spark, root, schema, key)
+    assert latest() == [("d", "A", 2), ("d", "B", 1)]
+    for _ in range(2):  # compacting again changes nothing
+        assert sorted(tuple(r) for r in compaction.compact_changelog(spark, root, schema, key).collect()) == latest()
+    commit(2, ("d", "B", 5))
+    assert latest() == [("d", "A", 2), ("d", "B", 5)]
+    compaction.compact_changelog(spark, root, schema, key)
+    assert latest() == [("d", "A", 2), ("d", "B", 5)]
+    assert spark.read.parquet(root).count() == 4  # a stream that follows the changelog still finds every batch
