@@ -22,6 +22,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits by many tasks. A line's number is its place in its
     split plus the lines of the splits before it, so only one row a split is regrouped.
     The line reader drops a byte-order mark; a file longer than its lines had one.
+    A file that holds only such a mark, without a line feed, gives no line.
     """
     meta = F.col("_metadata")
     lines = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n").select(
