@@ -7,8 +7,9 @@ close to its item even when words were changed, swapped or added. Candidates are
 checked word by word: the longest common subsequence must cover most of the item, and
 of its answer.
 
-Only words of the benchmark have a place in the latent space, so an item stands out in
-a window whatever else surrounds it there.
+The latent space has as many dimensions as items, so none of them fades in it. Only words
+of the benchmark have a place there, and a window that holds all of a short item is a
+candidate whatever else surrounds the item.
 """
 
 from __future__ import annotations
@@ -24,11 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 128
-ITEMS_AT_ONCE = 2_000
+ITEMS_AT_ONCE = 500
 STEP_WORDS = 16
-WORDS_AT_ONCE = 4096 * STEP_WORDS
-MIN_COSINE = 0.5
+WORDS_AT_ONCE = 1024 * STEP_WORDS
+MIN_SHARED = 0.5
 MIN_COVERED = 0.65
 _MARKS = string.punctuation + "…“”„‘’‚«»‹›–—¿¡·•"
 
@@ -88,12 +88,13 @@ def common_words(places: dict[int, int], length: int, passage: list[int]) -> int
 
 @dataclass
 class LatentIndex:
-    """One block of benchmark items with unit latent vectors, and the latent vector of each of their words by rarity."""
+    """One block of benchmark items with unit latent vectors and their lengths before, and the latent vector of each of their words by rarity."""
 
     vocabulary: dict[str, int]
     latent: np.ndarray
     items: list[Item]
     vectors: np.ndarray
+    lengths: np.ndarray
 
     def leaks_in(self, text: str | None) -> list[tuple[object, float, float]]:
         """Items that a text leaks: id, best cosine and share covered. Long texts are searched part by part."""
@@ -104,19 +105,23 @@ class LatentIndex:
         return [(self.items[k].item_id, cosine, covered) for k, (covered, cosine) in sorted(best.items())]
 
     def _search(self, words: np.ndarray, first: int, best: dict[int, tuple[float, float]]) -> None:
-        """Add to ``best`` the items leaked by the windows that start in the part of a text from word ``first``."""
+        """Add to ``best`` the items leaked by the windows that start in the part of a text from word ``first``.
+
+        What a window shares with an item is measured against the shorter vector of the two: other words
+        lengthen a window's vector, and would hide a short item in it from a bound on the cosine.
+        """
         part = words[first : first + WORDS_AT_ONCE + 2 * STEP_WORDS]
         places = np.flatnonzero(part >= 0)
         steps = np.arange(0, min(WORDS_AT_ONCE, len(words) - first), STEP_WORDS)
         sums = np.concatenate([np.zeros((1, self.latent.shape[1]), np.float32), np.cumsum(self.latent[part[places]], axis=0)])
         windows = sums[np.searchsorted(places, steps + 3 * STEP_WORDS)] - sums[np.searchsorted(places, steps)]
-        cosines = windows @ self.vectors.T
-        near = cosines >= MIN_COSINE * np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
+        shared = windows @ self.vectors.T
+        near = shared >= MIN_SHARED * np.minimum(np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6), self.lengths)
         for window, k in np.argwhere(near).tolist():
             start, margin = first + window * STEP_WORDS, len(self.items[k].words)
             covered = self.items[k].covered(words[max(0, start - margin) : start + 3 * STEP_WORDS + margin].tolist())
             if covered >= MIN_COVERED:
-                cosine = float(cosines[window, k] / np.linalg.norm(windows[window]))
+                cosine = float(shared[window, k] / np.linalg.norm(windows[window]))
                 best[k] = max(best.get(k, (0.0, 0.0)), (covered, min(1.0, cosine)))
 
 
@@ -139,7 +144,7 @@ def word_rarity(docs: DataFrame, vocabulary: dict[str, int], text_col: str = "te
     return np.log((1 + seen[-2]) / (1 + seen[:size])) + 0.1
 
 
-def latent_words(items: DataFrame, vocabulary: dict[str, int], rarity: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
+def latent_words(items: DataFrame, vocabulary: dict[str, int], rarity: np.ndarray, dimensions: int) -> np.ndarray:
     """Randomised SVD of the items' TF-IDF vectors: for each word its row of the leading right singular vectors.
 
     Tasks mix the words of their items with random weights; an orthonormal basis of the
@@ -185,12 +190,12 @@ def build_index(docs: DataFrame, items: DataFrame, text_col: str = "text") -> La
     vocabulary = {w: k for k, w in enumerate(sorted({w for t in [*(row["text"] for row in rows), *answers] for w in words_of(t)}))}
     rarity = word_rarity(docs, vocabulary, text_col)
     numbered = spark.createDataFrame([(k, row["text"]) for k, row in enumerate(rows)], "row bigint, text string")
-    latent = latent_words(numbered, vocabulary, rarity)
+    latent = latent_words(numbered, vocabulary, rarity, len(rows))
     prepared = [Item(row["id"], row["text"], row["answer"], vocabulary) for row in rows]
     weighted = (rarity[:, None] * latent).astype(np.float32)
     vectors = np.stack([weighted[i.words].sum(axis=0) for i in prepared])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return LatentIndex(vocabulary, weighted, prepared, vectors)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
+    return LatentIndex(vocabulary, weighted, prepared, vectors / lengths[:, None], lengths)
 
 
 def find_leaks(

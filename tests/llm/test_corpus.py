@@ -151,6 +151,16 @@ def test_leaks_are_found_when_paraphrased(spark):
     assert decontaminate.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_copies_of_short_items_are_found_among_many_items(spark):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(900)]
+    items = [made_up_text(draw, words, 15) for _ in range(600)]
+    around = [made_up_text(draw, draw.sample(words, 4), 60) for _ in items]
+    docs = documents(spark, [f"{text} {item} {text}" for text, item in zip(around, items, strict=True)])
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()}
+    assert {(k, k) for k in range(600)} <= found
+
+
 def test_classifiers_on_texts_kept_out(spark):
     draw = random.Random(8)
     tongues = {t: ["".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(300)] for t, letters in (("aa", "abcdeio"), ("bb", "klmnuvw"))}
