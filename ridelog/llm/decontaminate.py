@@ -5,7 +5,7 @@ corpus. A randomised SVD, computed in tasks over the items, gives the latent spa
 which every window of every document is compared with them by cosine: a passage stays
 close to its item even when words were changed, swapped or added. Candidates are then
 checked word by word: the longest common subsequence must cover most of the item, and
-of its answer.
+of its answer where the benchmark gives one.
 
 The latent space has as many dimensions as items, so none of them fades in it. Only words
 of the benchmark have a place there, and a window that holds all of a short item is a
@@ -14,7 +14,6 @@ candidate whatever else surrounds the item.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -53,9 +52,7 @@ class Item:
     def __init__(self, item_id: object, text: str, answer: str | None, vocabulary: dict[str, int]) -> None:
         self.item_id = item_id
         self.words = [vocabulary[w] for w in words_of(text)]
-        sentences = [s for s in re.split(r"(?<=[.!?])\s+", text.strip()) if words_of(s)]
-        last = words_of(answer) if answer is not None else words_of(sentences[-1]) if sentences else []
-        self.answer = [vocabulary[w] for w in last]
+        self.answer = [vocabulary[w] for w in words_of(answer)]
         self._answer_places = _places(self.answer)
         self._places = {word: 0 for word in self.answer} | _places(self.words)
 
@@ -209,7 +206,7 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item it repeats or paraphrases: both ids, ``cosine`` and ``covered``.
 
-    Without an answer column, an item's last sentence counts as its answer. Items are taken
+    With an answer column, most of an item's answer must be repeated too. Items are taken
     in blocks of bounded size, each against all documents in whole. Null and empty texts and
     items leak nothing; repeated rows are reported once for each row; other columns are ignored.
     """

@@ -161,6 +161,14 @@ def test_copies_of_short_items_are_found_among_many_items(spark):
     assert {(k, k) for k in range(600)} <= found
 
 
+def test_only_a_given_answer_must_be_repeated(spark):
+    question = "how many wooden bridges cross the narrow river between both old harbour towns"
+    docs = documents(spark, [f"{question}? Nobody knows.", f"{question}? Eleven."])
+    benchmark = spark.createDataFrame([(1, f"{question}? Eleven.", "eleven")], "item_id int, text string, answer string")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs, benchmark).collect()} == {0, 1}
+    assert {r.doc_id for r in decontaminate.find_leaks(docs, benchmark, answer_col="answer").collect()} == {1}
+
+
 def test_classifiers_on_texts_kept_out(spark):
     draw = random.Random(8)
     tongues = {t: ["".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(300)] for t, letters in (("aa", "abcdeio"), ("bb", "klmnuvw"))}
