@@ -1,27 +1,31 @@
 """Licence scans by sentence rules, in DataFrame functions only.
 
-A text is cut into sentences, which are reduced to lower-case words. Sentences that
-licences and licence notices are made of have identifiers; a rule names a licence by
+A text is reduced to lower-case words, with marks where sentences and lines end. Known
+sentences and notices are looked for from one mark to another; lines may break inside
+them. Sentences that licences are made of have identifiers; a rule names a licence by
 the order in which its sentences follow each other. Sentences in between that belong
 to no licence do not disturb a rule.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How one-sentence notices begin, and the names that may follow, by SPDX identifier.
-NOTICE_OPENINGS = [
-    "licensed under", "released under", "distributed under", "available under", "this work is licensed under",
-    "this file is licensed under", "this project is licensed under", "this software is licensed under",
-    "this software is released under", "this program is licensed under", "dual licensed under", "published under",
-]
+# How notices begin and what may follow the licence's name in the same sentence.
+_OPENING = (
+    "(?:(?:(?:this|the|our|all) (?:[a-z0-9]+ ){1,3}(?:is|are) |code )?(?:dual )?(?:made )?(?:licen[sc]ed|released|distributed|available|published)"
+    "(?: as open source)? under (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of )?(?:the )?|spdx license identifier )"
+)
+_ENDING = "(?:please )?(?:see|refer to|read|for (?:more |further )?(?:details|information)|(?:as |which can be )?(?:found|described|stated) in|at your option) "
+# Names of licences in notices, by SPDX identifier.
 LICENCE_NAMES = {
     "MIT": ["mit license", "mit licence", "mit"],
-    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"],
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache license v2 0", "apache 2 0 license", "apache 2 0"],
     "GPL-2.0": ["gnu general public license version 2", "gnu general public license v2", "gnu gpl v2", "gpl v2", "gplv2"],
     "GPL-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu gpl v3", "gpl v3", "gplv3"],
     "LGPL-2.1": ["gnu lesser general public license version 2 1", "lgpl v2 1"],
@@ -66,46 +70,54 @@ RULES = [
     ("Unlicense", ["public-domain"]),
 ]
 # A text that says none of this holds no known sentence.
-_HINT = r"(?i)licen[sc]e|permission|redistribution|copyright|public domain|free software"
-_WORDS = "licen|releas|distrib|permi|publi|avail|obtain"
+_HINT = r"(?i)licen[sc]e|permission|redistribution|copyright|public domain|free software|cc0|(?:ed|available|source)\W+under"
 _END = r"\n\s*\n|\.(?![A-Za-z0-9])|(?<=conditions are met|following conditions):"
+# Marks for the end of a sentence and of a line, and what may stand between two words of a sentence.
+_STOP, _LINE = "\x01", "\x02"
+_GAP = f" (?:{_LINE} )?"
+
 
+def notice_names() -> dict[str, str]:
+    """SPDX identifier of every licence name that may stand in a notice, SPDX identifiers themselves included."""
+    names = {name: licence for licence, known in LICENCE_NAMES.items() for name in known}
+    names |= {re.sub("[^a-z0-9]+", " ", licence.lower()): licence for licence in [*LICENCE_NAMES, *(name for name, _ in RULES)]}
+    gnu = {name: licence for name, licence in names.items() if "GPL" in licence and not licence.endswith("later")}
+    later = {f"{name} {words}": f"{licence}-or-later" for name, licence in gnu.items() for words in ("or later", "or any later version", "or at your option any later version")}
+    return names | later | {f"{name} only": licence for name, licence in gnu.items()}
 
-def sentence_ids() -> dict[str, str]:
-    """Identifier of every known sentence."""
-    notices = {
-        f"{opening}{article} {name}": f"notice:{licence}"
-        for licence, names in LICENCE_NAMES.items()
-        for name in names
-        for opening in NOTICE_OPENINGS
-        for article in ("", " the")
-    }
-    return notices | {text: name for name, text in SENTENCES.items()}
 
+def _any_of(texts: Iterable[str]) -> str:
+    return f"(?:{'|'.join(sorted(texts, key=len, reverse=True))})"
 
-def normalised_sentences(text: Column) -> Column:
-    """Sentences of a text as lower-case ASCII words, one space apart; empty ones left out."""
-    plain = F.transform(F.split(text, _END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(plain, lambda s: s != "")
+
+def marked_words(text: Column) -> Column:
+    """A text as lower-case ASCII words, one space apart, with marks where sentences and lines end."""
+    marked = F.regexp_replace(F.regexp_replace(text, _END, f" {_STOP} "), r"\n", f" {_LINE} ")
+    words = F.regexp_replace(F.lower(marked), f"[^a-z0-9{_STOP}{_LINE}]+", " ")
+    return F.concat(F.lit(f"{_STOP} "), F.trim(words), F.lit(f" {_STOP}"))
 
 
 def known_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order.
+    """Identifiers of the known sentences and notices of a text, in order."""
+    names = notice_names()
+    name, end = _any_of(names), f"(?= (?:[{_STOP}{_LINE}]|{_ENDING}))"
+    notice = f"{_OPENING}{name}(?: (?:and|or) (?:the )?{name})*"
+    sentence = _any_of(SENTENCES.values()).replace("this program is free", "this (?:program|library|software|file) is free")
+    pattern = f"(?<=[{_STOP}{_LINE}] )" + f"(?:{sentence}|{notice}){end}".replace(" ", _GAP)
+    found = F.regexp_extract_all(marked_words(text), F.lit(pattern), F.lit(0))
 
-    Sentences may run over several lines, and a notice may stand on a line of its own
-    without a full stop. Whichever reading finds more counts.
-    """
-    lines = F.flatten(F.transform(F.split(text, r"\n"), normalised_sentences))
-    by_sentence, by_line = _identified(normalised_sentences(text)), _identified(lines)
-    return F.when(F.size(by_sentence) >= F.size(by_line), by_sentence).otherwise(by_line)
+    def identified(words: Column) -> Column:
+        plain = F.regexp_replace(F.regexp_replace(words, f"{_LINE} ", ""), "^this (?:library|software|file) is free", "this program is free")
+        named = F.regexp_extract_all(F.regexp_replace(plain, f"^{_OPENING}", ""), F.lit(rf"\b{name}\b"), F.lit(0))
+        notices = F.transform(named, lambda n: F.concat(F.lit("notice:"), F.element_at(_table(names), n)))
+        sentence = F.element_at(_table({text: key for key, text in SENTENCES.items()}), plain)
+        return F.when(sentence.isNotNull(), F.array(sentence)).otherwise(notices)
 
+    return F.flatten(F.transform(found, identified))
 
-def _identified(sentences: Column) -> Column:
-    """Identifiers of those sentences that have one. A short pattern first passes over most others."""
-    known = sentence_ids()
-    table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    likely = F.filter(sentences, lambda s: (F.length(s) <= max(map(len, known))) & s.rlike(_WORDS))
-    return F.filter(F.transform(likely, lambda s: F.element_at(table, s)), lambda x: x.isNotNull())
+
+def _table(pairs: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in pairs.items() for x in pair))
 
 
 def licences(sentences: Column) -> Column:
@@ -113,10 +125,13 @@ def licences(sentences: Column) -> Column:
 
     A rule that is the beginning of a longer one counts only where the longer one does not hold.
     """
-    order = F.concat(F.lit(" "), F.array_join(sentences, " "), F.lit(" "))
-    follows = {name: F.contains(order, F.lit(f" {' '.join(rule)} ")) for name, rule in RULES}
-    longer = {name: [n for n, r in RULES if len(r) > len(rule) and r[: len(rule)] == rule] for name, rule in RULES}
-    full = [F.when(reduce(lambda a, n: a & ~follows[n], longer[name], follows[name]), F.lit(name)) for name, _ in RULES]
+    order = F.concat(F.lit(" "), F.array_join(F.filter(sentences, lambda s: ~s.startswith("notice:")), " "), F.lit(" "))
+
+    def follows(rule: list[str]) -> Column:
+        return F.contains(order, F.lit(f" {' '.join(rule)} "))
+
+    longer = [[r for _, r in RULES if len(r) > len(rule) and r[: len(rule)] == rule] for _, rule in RULES]
+    full = [F.when(reduce(lambda a, r: a & ~follows(r), more, follows(rule)), F.lit(name)) for (name, rule), more in zip(RULES, longer, strict=True)]
     notices = F.transform(F.filter(sentences, lambda s: s.startswith("notice:")), lambda s: F.substr(s, F.lit(len("notice:") + 1), F.length(s)))
     return F.array_sort(F.array_distinct(F.concat(notices, F.array_compact(F.array(*full)))))
 

@@ -123,6 +123,13 @@ def test_licences_by_sentence_rules(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], None: []}
 
 
+def test_licence_lines_and_wrapped_texts_are_both_found(spark):
+    mit = ". ".join(licences.SENTENCES[k] for k in ("grant-free", "keep-notice")) + "."
+    text = "Tool\nReleased under the Apache License 2.0\n" + mit.replace(" ", "\n", 40)
+    [row] = licences.scan_licences(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert (row.licences, row.sentences) == (["Apache-2.0", "MIT"], ["notice:Apache-2.0", "grant-free", "keep-notice"])
+
+
 def test_longest_common_subsequence_equals_the_table():
     draw = random.Random(3)
     for _ in range(300):
