@@ -55,8 +55,26 @@ SENTENCES = {
     "free-software": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "free-software-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "mozilla": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "free-software-lesser": "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "free-software-lesser-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "free-software-affero": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "apache-text": "apache license version 2 0 january 2004",
+    "gpl-text": "gnu general public license version 3 29 june 2007",
+    "gpl-text-2": "gnu general public license version 2 june 1991",
+    "lgpl-text": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl-text-2": "gnu lesser general public license version 2 1 february 1999",
+    "agpl-text": "gnu affero general public license version 3 19 november 2007",
+    "mozilla-text": "mozilla public license version 2 0",
+    "cc0-text": "cc0 1 0 universal",
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
+# Creative Commons texts differ in the name that this sentence gives them.
+_CC_TERMS = {"BY": "", "BY-SA": " sharealike", "BY-NC": " noncommercial", "BY-ND": " noderivatives", "BY-NC-SA": " noncommercial sharealike", "BY-NC-ND": " noncommercial noderivatives"}
+SENTENCES |= {
+    f"cc-text-{terms}": "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this "
+    f"creative commons attribution{name} 4 0 international public license public license"
+    for terms, name in _CC_TERMS.items()
+}
 # Licences and the sentences that make them up, in order.
 RULES = [
     ("MIT", ["grant-free", "keep-notice"]),
@@ -68,6 +86,18 @@ RULES = [
     ("GPL-2.0-or-later", ["free-software-2"]),
     ("MPL-2.0", ["mozilla"]),
     ("Unlicense", ["public-domain"]),
+    ("LGPL-3.0-or-later", ["free-software-lesser"]),
+    ("LGPL-2.1-or-later", ["free-software-lesser-2"]),
+    ("AGPL-3.0-or-later", ["free-software-affero"]),
+    ("Apache-2.0", ["apache-text"]),
+    ("GPL-3.0", ["gpl-text"]),
+    ("GPL-2.0", ["gpl-text-2"]),
+    ("LGPL-3.0", ["lgpl-text"]),
+    ("LGPL-2.1", ["lgpl-text-2"]),
+    ("AGPL-3.0", ["agpl-text"]),
+    ("MPL-2.0", ["mozilla-text"]),
+    ("CC0-1.0", ["cc0-text"]),
+    *((f"CC-{terms}-4.0", [f"cc-text-{terms}"]) for terms in _CC_TERMS),
 ]
 # A text that says none of this holds no known sentence.
 _HINT = r"(?i)licen[sc]e|permission|redistribution|copyright|public domain|free software|cc0|(?:ed|available|source)\W+under"

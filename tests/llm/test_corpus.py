@@ -130,6 +130,21 @@ def test_licence_lines_and_wrapped_texts_are_both_found(spark):
     assert (row.licences, row.sentences) == (["Apache-2.0", "MIT"], ["notice:Apache-2.0", "grant-free", "keep-notice"])
 
 
+def test_common_licence_notices_and_texts(spark):
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": ["Apache-2.0", "MIT"],
+        "Released under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n * License as published by the "
+        "Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "   Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nCopyright": ["GPL-3.0"],
+        "This work is not licensed under the MIT License.": [],
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t, t) for t in cases], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == cases
+
+
 def test_longest_common_subsequence_equals_the_table():
     draw = random.Random(3)
     for _ in range(300):
