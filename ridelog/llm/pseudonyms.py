@@ -10,6 +10,7 @@ bounded size; a keyed hash stands in for them.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +18,27 @@ from pyspark.sql import functions as F
 
 _ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_DAY, _MONTH = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])"
+_ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+# Day first or month first, with the same sign twice.
+_WRITTEN_DATE = rf"(?<![\d./-])(?:{'|'.join(f'(?:{_DAY}{x}{_MONTH}|{_MONTH}{x}{_DAY}){x}' for x in ('/', '[.]', '-'))})(?:19|20)\d\d(?!\d|[./-]\d)"
+_AMERICAN_PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+# International numbers have 8 to 15 digits.
+_WORLD_PHONE = r"(?<![\w+])\+[1-9](?:[ .()/-]{0,2}\d){7,14}(?!\d)"
+# French, German and Spanish numbers without a country code.
+_NATIONAL_PHONE = (
+    r"(?<![\d+.,/-])(?<!\d )(?:0[1-9](?:[ .-]?\d\d){4}|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,5})"
+    r"|[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ -]\d\d){3})(?![ .,/-]?\d)"
+)
 # One pattern for each kind. Those that start with a digit do not start inside a number.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?i:token|secret|passw(?:or)?d|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{16,}+",
-    "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+    "date": f"{_ISO_DATE}|{_WRITTEN_DATE}",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": f"{_AMERICAN_PHONE}|{_WORLD_PHONE}|{_NATIONAL_PHONE}",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
 _ANY = "|".join(PATTERNS.values())
 # Every kind has one of these characters; texts without them are left alone at once.
@@ -89,8 +102,10 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The country code stays, and so do the first digits that tell a national number from others."""
+    code = r"^\+(?:\d{1,3}(?=[ .(/-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+    national = F.when(value.rlike(f"^(?:{_AMERICAN_PHONE})$"), "").otherwise(F.regexp_extract(value, "^(?:0[1-9]|[6-9])", 0))
+    country = F.when(value.startswith("+"), F.regexp_extract(value, code, 0)).otherwise(national)
     rest = F.substr(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _in_format(rest, permute_digits(_digits(rest), key, "phone")))
 
@@ -102,12 +117,42 @@ def _ip(value: Column, key: str) -> Column:
     return F.concat_ws(".", *(F.floor(half / 256).cast("string") if high else (half % 256).cast("string") for half in (pair["a"], pair["b"]) for high in (1, 0)))
 
 
+def _moved_day(day: Column, key: str) -> Column:
+    """Days from 1900-01-01 to 2100-01-01 are 150 times 487."""
+    number = F.datediff(day, F.lit("1900-01-01").cast("date"))
+    pair = _permute(key, "date", F.floor(number / 487), number % 487, F.lit(150), F.lit(487))
+    return F.date_add(F.lit("1900-01-01").cast("date"), (pair["a"] * 487 + pair["b"]).cast("int"))
+
+
+def _month_first(day: Column, key: str) -> Column:
+    """Dates after the 12th move among themselves, as others would read as day first. 29 February moves among leap years."""
+    days = F.array(*(F.lit(f"{m:02}-{d:02}") for m in range(1, 13) for d in range(13, monthrange(2001, m)[1] + 1)))
+    pair = _permute(key, "month first", F.year(day) - 1900, F.array_position(days, F.date_format(day, "MM-dd")) - 1, F.lit(200), F.size(days))
+    leap = F.floor((F.year(day) - 1904) / 4)
+    leaps = _permute(key, "leap day", F.floor(leap / 7), leap % 7, F.lit(7), F.lit(7))
+    moved = F.concat_ws("-", (pair["a"] + 1900).cast("string"), F.get(days, pair["b"].cast("int")))
+    moved_leap = F.concat(((leaps["a"] * 7 + leaps["b"]) * 4 + 1904).cast("string"), F.lit("-02-29"))
+    return F.when(F.date_format(day, "MM-dd") == "02-29", moved_leap).otherwise(moved).cast("date")
+
+
+def _joined(sign: Column, first: Column, second: Column, third: Column) -> Column:
+    return F.concat(first, sign, second, sign, third)
+
+
 def _date(value: Column, key: str) -> Column:
-    """Days from 1900-01-01 to 2100-01-01 are 150 times 487. A day that does not exist is no date and stays."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    pair = _permute(key, "date", F.floor(day / 487), day % 487, F.lit(150), F.lit(487))
-    moved = F.date_add(F.lit("1900-01-01").cast("date"), (pair["a"] * 487 + pair["b"]).cast("int"))
-    return F.coalesce(F.date_format(moved, "yyyy-MM-dd"), value)
+    """A date in the same order and with the same signs. A day that does not exist is no date and stays."""
+    parts = F.split(value, "[./-]")
+    sign = F.regexp_extract(value, "[./-]", 0)
+    padded = value.rlike(r"^\d\d\D\d\d\D")
+    day_first = F.try_to_date(F.concat_ws("-", parts[2], parts[1], parts[0]), "yyyy-M-d")
+    month_first = F.try_to_date(F.concat_ws("-", parts[2], parts[0], parts[1]), "yyyy-M-d")
+
+    def written(day: Column, *order: str) -> Column:
+        return _joined(sign, *(F.when(padded, F.date_format(day, x * 2)).otherwise(F.date_format(day, x)) for x in order), F.date_format(day, "yyyy"))
+
+    moved = F.when(value.rlike(r"^\d{4}"), F.date_format(_moved_day(F.try_to_date(value, "yyyy-MM-dd"), key), "yyyy-MM-dd"))
+    moved = moved.when(day_first.isNotNull(), written(_moved_day(day_first, key), "d", "M"))
+    return F.coalesce(moved.when(month_first.isNotNull(), written(_month_first(month_first, key), "M", "d")), value)
 
 
 def _hashed(value: Column, key: str, kind: str) -> Column:

@@ -116,6 +116,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert numbers.distinct().count() == 1000
 
 
+def test_pseudonyms_of_european_numbers_and_written_dates(spark):
+    # All numbers and dates are made up for the test.
+    cases = ["+33 1 42 68 53 00", "06 12 34 56 78", "+49 30 901820", "+34 912 345 678", "+14155550132", "31/12/1985", "31.12.1985", "12/31/1985", "02/29/1984", "3782 822463 10005"]
+    found = pseudonyms.pseudonymise_column(spark.createDataFrame([(c, f"see {c}, thanks") for c in cases], "own string, text string"), "key").collect()
+    for row in found:
+        assert row.text != f"see {row.own}, thanks"
+        assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", f"see {row.own}, thanks")
+
+
 def test_licences_by_sentence_rules(spark):
     mit = ". ".join(licences.SENTENCES[k].capitalize() for k in ("grant-free", "keep-notice")) + "."
     docs = documents(spark, [mit, "Text\nReleased under the MIT License.\nmore", "Licensed under CC BY-NC 4.0.", "a licence to drive", None])
