@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.llm import bpe, decontaminate, language, licences, neighbours, pseudonyms, quality, simhash, token_files, toxicity
+from ridelog.llm import bpe, decontaminate, fill_middle, language, licences, neighbours, pseudonyms, quality, simhash, token_files, toxicity
 from ridelog.session import new_run_folder
 from ridelog.sources.tables import read_table
 
@@ -108,3 +108,10 @@ def pseudonymised(docs: DataFrame) -> DataFrame:
 def scan_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in each document: ``doc_id, licences, sentences``."""
     return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every document in compressed frames, cut a fill-in-the-middle sample from each and describe it by checksums."""
+    folder = new_run_folder(spark, "frames")
+    fill_middle.store_frames(read_table(spark, tables_dir, "documents")).write.parquet(folder)
+    return fill_middle.sample_digests(fill_middle.fill_in_middle(spark.read.parquet(folder)))
