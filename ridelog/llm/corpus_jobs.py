@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.llm import bpe, decontaminate, fill_middle, language, licences, neighbours, pseudonyms, quality, simhash, token_files, toxicity
+from ridelog.llm import bpe, decontaminate, fill_middle, language, licences, neighbours, pseudonyms, quality, repeats, simhash, token_files, toxicity
 from ridelog.session import new_run_folder
 from ridelog.sources.tables import read_table
 
@@ -115,3 +115,8 @@ def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "frames")
     fill_middle.store_frames(read_table(spark, tables_dir, "documents")).write.parquet(folder)
     return fill_middle.sample_digests(fill_middle.fill_in_middle(spark.read.parquet(folder)))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove strings that occur earlier in the corpus from every document and describe what is left by a checksum."""
+    return repeats.repeat_report(read_table(spark, tables_dir, "documents"))
