@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -77,7 +78,7 @@ class FramedText:
             self._opened = k
 
     def _frame_of(self, unit: int) -> int:
-        return int(np.searchsorted(self._edges, unit, side="right")) - 1
+        return bisect_right(self._edges, unit) - 1
 
     def chars_before(self, unit: int) -> int:
         """Characters before a unit."""
