@@ -101,17 +101,14 @@ class PublishChanges:
     gets its messages again, with the same values for the same keys.
     """
 
-    def __init__(self, stage, layout, encode=None, changelog_root=None, changelog_columns=(), keep=None):
+    def __init__(self, stage, layout, encode=None, changelog_root=None, changelog_columns=()):
         self.stage = stage
         self.layout = layout
         self.encode = encode
         self.changelog_root = changelog_root
         self.changelog_columns = tuple(changelog_columns)
-        self.keep = keep
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.keep is not None:
-            batch = batch.where(self.keep)
         spark = batch.sparkSession
         # The micro-batch is executed exactly once: by the first write below, or,
         # when an earlier attempt already committed its output, by a no-op run,
@@ -135,7 +132,7 @@ class PublishChanges:
 
 
 def _average_rows(frame: DataFrame) -> DataFrame:
-    return frame.select("date", (F.col("totalDuration") / F.col("durationCount")).alias("averageDuration"))
+    return frame.select("date", (F.col("totalDuration") / F.col("count")).alias("averageDuration"))
 
 
 # Each trigger writes at most so many files for a trip day, from as many tasks.
@@ -170,14 +167,9 @@ def _start_update(frame: DataFrame, sink: PublishChanges, checkpoint: str, trigg
 
 
 def start_avg_duration(clean: DataFrame, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Running duration sum and count per day; publishes the changed days' averages."""
-    totals = daily.daily_trips_and_duration(clean)
-    sink = PublishChanges(
-        "avg_duration",
-        layout,
-        lambda b: msg.avg_duration_messages(_average_rows(b)),
-        keep=F.col("durationCount") > 0,
-    )
+    """Running duration sum and count per day; publishes the averages of days that got a trip with a usable duration."""
+    totals = daily.daily_duration_totals(clean)
+    sink = PublishChanges("avg_duration", layout, lambda b: msg.avg_duration_messages(_average_rows(b)))
     return _start_update(totals, sink, layout.checkpoint("avg_duration"), trigger, "avg_duration")
 
 

@@ -83,6 +83,18 @@ def test_unchanged_leaders_are_not_published_again(spark, scratch):
     assert sorted(r.day for r in published.collect()) == ["2019-01-01", "2019-01-02", "2019-01-02"]
 
 
+def test_trips_without_a_duration_publish_no_average(spark, scratch):
+    # Made-up trips: the second run brings nothing new for the average of the day.
+    landing, root = f"{scratch}/landing", f"{scratch}/deployment"
+    trip = '{{"start_time":"2019-01-01 08:00:00","tripduration":"{}"}}'
+    for part in (["60"], ["n/a", ""], ["120"]):
+        _land(spark, message_rows([trip.format(d) for d in part]), landing)
+        clean = tr.clean_trips(message_stream(spark, landing))
+        jobs.start_avg_duration(clean, jobs.StreamLayout(root)).awaitTermination()
+    published = topics.read_messages(spark, f"{root}/topics").select(F.col("value").cast("string")).collect()
+    assert sorted(r.value for r in published) == ['{"date":"2019-01-01","averageDuration":%s}' % v for v in ("60.0", "90.0")]
+
+
 def test_results_can_go_to_kafka(spark, scratch, monkeypatch):
     sent = []
 
