@@ -53,9 +53,10 @@ REJECT_REASONS = ("empty", "bad_json", "bad_start_time", "bad_trip_id", "bad_fie
 _NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_trip_json(text: Column) -> Column:
-    """Parse payload text into a struct of six VARIANT fields plus the corrupt-record text."""
-    return F.from_json(text, TRIP_JSON_SCHEMA, TRIP_JSON_OPTIONS)
+def parse_trip_json(text: Column, more_fields: tuple[str, ...] = ()) -> Column:
+    """Parse payload text into a struct of six VARIANT fields, further ones if named, and the corrupt-record text."""
+    schema = ", ".join([*(f"{name} VARIANT" for name in more_fields), TRIP_JSON_SCHEMA])
+    return F.from_json(text, schema, TRIP_JSON_OPTIONS)
 
 
 def json_kind(value: Column) -> Column:
@@ -90,6 +91,13 @@ def written_text(text: Column, value: Column, name: str) -> Column:
     return F.when(fractional & same, spelled).otherwise(variant_text(value))
 
 
+def text_or_number(text: Column, value: Column, name: str) -> Column:
+    """A field that holds text or a number, as text; null for anything else."""
+    kind = json_kind(value)
+    other = kind.isin("BOOLEAN", "VOID") | is_nested(value)
+    return F.when(~other, written_text(text, value, name))
+
+
 def trip_id_value(value: Column) -> Column:
     """Integer trip id of a parsed field, or null when absent, null, empty or not acceptable."""
     kind = json_kind(value)

@@ -17,10 +17,9 @@ def normalized_lines(archive: DataFrame) -> DataFrame:
     return archive.select("*", tj.strip_line_ends(F.col("line")).alias("text"))
 
 
-def decode_archive(archive: DataFrame) -> DataFrame:
+def decode_archive(archive: DataFrame, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Every archive line decoded as a trip message; ``reason`` is null for valid trips."""
-    lines = normalized_lines(archive)
-    return decode_text(lines, F.col("text"))
+    return decode_text(normalized_lines(archive), F.col("text"), more_fields)
 
 
 def archive_trips(archive: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelog.functions.trip_json import utc_day
 from ridelog.sources.tables import TRIP_TOPIC
 
 COMMIT_KEY = ("group_id", "topic", "partition")
@@ -113,3 +114,70 @@ def unread_groups(messages: DataFrame, commits: DataFrame) -> DataFrame:
     behind = F.filter("points", lambda p: p["resume_from"] <= F.col("offset"))
     unread = F.coalesce(F.transform(behind, lambda p: p["group_id"]), F.array().cast("array<string>"))
     return messages.join(F.broadcast(per_partition), ["topic", "partition"], "left").withColumn("unread", unread).drop("points")
+
+
+# Offsets are taken in blocks so that no window or list holds a whole partition of the topic.
+LIST_OFFSETS = 1 << 10
+WINDOW_OFFSETS = 1 << 20
+
+
+def _message_cells(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Messages counted by day and by the stretch of offsets, from ``at`` on, in which every commit covers all of them or none."""
+    edges = commits.groupBy("topic", "partition", F.floor(F.col("committed_offset") / LIST_OFFSETS).alias("block")).agg(
+        F.collect_set("committed_offset").alias("edges")
+    )
+    placed = messages.select("topic", "partition", "offset", "timestamp", F.floor(F.col("offset") / LIST_OFFSETS).alias("block"))
+    before = F.array_max(F.filter("edges", lambda edge: edge <= F.col("offset")))
+    day = utc_day(F.col("timestamp"))
+    cells = placed.join(edges, ["topic", "partition", "block"], "left").select(
+        "topic",
+        "partition",
+        F.greatest(F.col("block") * LIST_OFFSETS, before).alias("at"),
+        day.alias("day"),
+        (F.unix_micros("timestamp") - F.unix_date(day).cast("bigint") * 86_400_000_000).alias("micros"),
+    )
+    return cells.groupBy("topic", "partition", "at", "day").agg(
+        F.count("*").alias("n"), F.sum("micros").alias("sum_micros"), F.min("micros").alias("first_micros")
+    )
+
+
+def _commit_times(commits: DataFrame, places: DataFrame) -> DataFrame:
+    """For each group and offset ``at``: when a commit first covered it, and the last commit that did not.
+
+    Running minima and maxima are taken inside blocks of offsets and then over the blocks.
+    """
+    key = [*COMMIT_KEY]
+    steps = commits.select(*key, F.col("committed_offset").alias("at"), "commit_time").distinct()
+    wanted = commits.select(*key).distinct().join(places, ["topic", "partition"]).withColumn("commit_time", F.lit(None).cast("timestamp"))
+    both = steps.unionByName(wanted.select(*key, "at", "commit_time")).withColumn("span", F.floor(F.col("at") / WINDOW_OFFSETS))
+    spans = both.groupBy(*key, "span").agg(F.min("commit_time").alias("first"), F.max("commit_time").alias("last"))
+    above = Window.partitionBy(*key).orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(*key, "span", F.min("first").over(above).alias("first_above"), F.max("last").over(below).alias("last_below"))
+    behind = Window.partitionBy(*key, "span").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    up_to = Window.partitionBy(*key, "span").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = both.select(*key, "span", "at", "commit_time", F.min("commit_time").over(behind).alias("first"), F.max("commit_time").over(up_to).alias("last"))
+    return inside.where(F.col("commit_time").isNull()).join(spans, [*key, "span"]).select(
+        *key, "at", F.least("first", "first_above").alias("covered_at"), F.greatest("last", "last_below").alias("last_behind")
+    )
+
+
+def commit_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How long the messages of each UTC day waited for each group's commits, and how many a rewind has it read again.
+
+    A commit covers the messages below its offset, and a message waits until the earliest one
+    that covers it. Messages are counted between commits first, so only these counts, a small
+    part of the topic, are paired with the groups.
+    """
+    cells = _message_cells(messages, commits)
+    times = _commit_times(commits, cells.select("topic", "partition", "at").distinct())
+    since_midnight = F.unix_micros("covered_at") - F.unix_date("day").cast("bigint") * 86_400_000_000
+    waited = (F.col("n") * since_midnight).cast("decimal(38,0)") - F.col("sum_micros")
+    covered = F.sum(F.when(F.col("covered_at").isNotNull(), F.col("n")))
+    return cells.join(times, ["topic", "partition", "at"]).groupBy("group_id", "topic", "partition", "day").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("covered_at").isNull(), F.col("n")).otherwise(0)).alias("uncovered"),
+        F.sum(F.when(F.col("covered_at") < F.col("last_behind"), F.col("n")).otherwise(0)).alias("reread"),
+        (F.sum(waited).cast("double") / covered / 1e6).alias("averageWait"),
+        (F.max(since_midnight - F.col("first_micros")) / 1e6).alias("maxWait"),
+    )

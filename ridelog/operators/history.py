@@ -30,9 +30,9 @@ def wall_clock_time(text: Column) -> Column:
     return F.when(F.to_date(time) != F.lit(dt.date(1970, 1, 1)), time)
 
 
-def distinct_trips(decoded: DataFrame) -> DataFrame:
+def distinct_trips(decoded: DataFrame, *more_fields: str) -> DataFrame:
     """Decoded trips that agree in every trip field as one row, with their number in ``copies``."""
-    return decoded.groupBy(*tj.TRIP_FIELDS).agg(F.count("*").alias("copies"))
+    return decoded.groupBy(*tj.TRIP_FIELDS, *more_fields).agg(F.count("*").alias("copies"))
 
 
 def preferred_spellings(trips: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def preferred_spellings(trips: DataFrame) -> DataFrame:
     return counted.join(best, "name_key").where(F.col("written") != F.col("preferred")).select("written", "preferred")
 
 
-def trip_history(trips: DataFrame, spellings: DataFrame) -> DataFrame:
+def trip_history(trips: DataFrame, spellings: DataFrame, *more_fields: str) -> DataFrame:
     """The analysis table: distinct trips with real times, parsed durations and one spelling for each station."""
     start = spellings.select(F.col("written").alias("from_station_name"), F.col("preferred").alias("from_preferred"))
     end = spellings.select(F.col("written").alias("to_station_name"), F.col("preferred").alias("to_preferred"))
@@ -55,6 +55,7 @@ def trip_history(trips: DataFrame, spellings: DataFrame) -> DataFrame:
         F.coalesce("from_preferred", "from_station_name").alias("from_station"),
         F.coalesce("to_preferred", "to_station_name").alias("to_station"),
         "copies",
+        *more_fields,
     )
 
 

@@ -26,14 +26,16 @@ DECODED_COLUMNS = (
 CLEAN_COLUMNS = ("partition", "offset", "date", "duration", "from_station", "to_station")
 
 
-def decode_text(frame: DataFrame, text: Column) -> DataFrame:
+def decode_text(frame: DataFrame, text: Column, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Decode payload text of every row; adds the six trip fields and ``reason`` (null when valid).
 
+    ``more_fields`` are further payload fields to add; they have no part in what is a valid trip.
+
     The parse sits behind a generator, so filters on the decoded fields are not
     pushed below it and ``from_json`` runs once per row.
     """
     parsed = frame.select("*", text.alias("__text")).select(
-        "*", F.explode(F.array(tj.parse_trip_json(F.col("__text")))).alias("__json")
+        "*", F.explode(F.array(tj.parse_trip_json(F.col("__text"), more_fields))).alias("__json")
     )
     j = F.col("__json")
     return parsed.select(
@@ -41,6 +43,7 @@ def decode_text(frame: DataFrame, text: Column) -> DataFrame:
         tj.trip_id_value(j["trip_id"]).alias("trip_id"),
         tj.variant_text(j["start_time"]).alias("start_time"),
         *[tj.written_text(F.col("__text"), j[name], name).alias(name) for name in tj.SCALAR_FIELDS],
+        *[tj.text_or_number(F.col("__text"), j[name], name).alias(name) for name in more_fields],
         tj.reject_reason(F.col("__text"), j).alias("reason"),
     )
 

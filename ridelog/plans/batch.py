@@ -16,6 +16,7 @@ from ridelog.operators import audit
 from ridelog.operators import commits as cm
 from ridelog.operators import daily
 from ridelog.operators import messages as msg
+from ridelog.operators import nowcast
 from ridelog.operators import ranking
 from ridelog.operators import trips as tr
 from ridelog.session import materialize, new_run_folder
@@ -266,6 +267,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.consumer_lag(tables.read_offset_commits(spark, tables_dir), tables.read_trip_messages(spark, tables_dir))
 
 
+def commit_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each day's messages waited for each consumer group to commit them."""
+    return cm.commit_delay(tables.read_trip_messages(spark, tables_dir), tables.read_offset_commits(spark, tables_dir))
+
+
 def resume_from_commits(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Messages a consumer group still has to process, from its latest committed offsets."""
     messages = tables.read_trip_messages(spark, tables_dir)
@@ -304,6 +310,18 @@ def late_trip_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.late_trip_revisions(_clean(spark, tables_dir)).select("batch_day", "date", "added", "tripsCount")
 
 
+def nowcast_daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the expected final trip count of every day still open; return the estimates that past days would have had in their first week."""
+    messages = tables.read_trip_messages(spark, tables_dir)
+    latest = messages.agg(F.max(utc_day(F.col("timestamp")))).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "date date, age int, seen bigint, final bigint, nowcast double")
+    estimates = nowcast.nowcast_trips(materialize(nowcast.daily_arrivals(tr.clean_messages(messages))), latest)
+    open_days = estimates.where(F.date_add("date", F.col("age")) == F.lit(latest)).drop("final")
+    open_days.write.parquet(new_run_folder(spark, "nowcast") + "/open_days")
+    return estimates.where("age <= 6")
+
+
 def merge_daily_results(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Incrementally update a stored per-day results table with the messages after a group's commits.
 

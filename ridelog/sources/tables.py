@@ -77,6 +77,11 @@ def read_trip_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_archive", ARCHIVE_SCHEMA)
 
 
+def read_regional_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the regional network's exported history files."""
+    return read_table(spark, tables_dir, "regional_trips", ARCHIVE_SCHEMA)
+
+
 def read_offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumer-group offset commits on the trip topic."""
     return read_table(spark, tables_dir, "offset_commits", COMMIT_SCHEMA)
