@@ -3,8 +3,9 @@
 The quality of a grouping is its modularity: the share of trips inside groups, less the share
 expected if trips ended anywhere in proportion to each station's traffic. Groups grow in rounds.
 In each, every group names the neighbour that it would gain most by joining, and pairs that name
-each other merge. Then single stations move where they fit better. As changes of one round never
-touch the same group, each adds its own gain, quality only rises, and the rounds come to an end.
+each other merge, with all that name one of them. Then single stations move where they fit
+better; moves of one round never touch the same group, so each adds its own gain. Merges leave
+fewer groups and moves only raise the quality, so the rounds come to an end.
 
 Trips are counted by pair of stations first; the rounds only see these counts.
 """
@@ -25,7 +26,10 @@ def _group_traffic(links: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _merges(links: DataFrame, groups: DataFrame, trips: int) -> DataFrame:
-    """Pairs of groups that gain most by joining each other: ``community`` and ``joins``, the one whose name both keep."""
+    """Groups to merge: ``community`` and ``joins``, whose name stays.
+
+    Two groups that gain most by joining each other merge, and so do all that gain most by joining one of the two.
+    """
     other = groups.select(F.col("station").alias("other"), F.col("community").alias("near"))
     traffic = _group_traffic(links, groups)
     between = links.join(groups, "station").join(other, "other").where("community != near").groupBy("community", "near").agg(F.sum("n").alias("n"))
@@ -33,7 +37,8 @@ def _merges(links: DataFrame, groups: DataFrame, trips: int) -> DataFrame:
     gain = F.col("n") / trips - F.col("traffic") * F.col("near_traffic") / (2.0 * trips * trips)
     best = between.withColumn("gain", gain).where(F.col("gain") > LEAST_GAIN).groupBy("community").agg(F.min_by("near", F.struct(-F.col("gain"), F.col("near"))).alias("joins"))
     back = best.select(F.col("community").alias("joins"), F.col("joins").alias("community"))
-    return best.join(back, ["community", "joins"]).where("joins < community")
+    core = best.join(back, ["community", "joins"]).select(F.col("community").alias("joins"), F.least("community", "joins").alias("core"))
+    return best.join(core, "joins").where("community != core").select("community", F.col("core").alias("joins"))
 
 
 def _moves(links: DataFrame, groups: DataFrame, trips: int) -> DataFrame:
