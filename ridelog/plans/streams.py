@@ -21,7 +21,7 @@ from ridelog.operators import trips as tr
 from ridelog.plans.batch import DEFAULT_GROUP
 from ridelog.session import new_run_folder
 from ridelog.sources import tables
-from ridelog.streaming import jobs
+from ridelog.streaming import jobs, watch
 from ridelog.streaming.compaction import changelog_latest
 from ridelog.streaming.sources import archive_stream, message_stream
 
@@ -113,6 +113,21 @@ def latest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.published_results(spark, layout)
 
 
+def quiet_station_alerts(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Watch the topic for stations that send no trip for so many hours; returns the alerts that stand at its end."""
+    layout = _layout(spark, "quiet-stations")
+    watch.start_quiet_alerts(message_stream(spark, _topic_source(tables_dir)), layout, hours).awaitTermination()
+    return watch.quiet_alerts(spark, layout)
+
+
+def topic_outages(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Watch each partition's message flow; returns its runs of messages and the silences between them."""
+    layout = _layout(spark, "topic-outages")
+    watch.start_message_minutes(message_stream(spark, _topic_source(tables_dir)), layout).awaitTermination()
+    watch.publish_ended_runs(spark, layout, minutes)
+    return watch.ended_runs(spark, layout)
+
+
 def kafka_starting_offsets(offsets: dict[int, int], topic: str) -> str:
     """Kafka ``startingOffsets`` JSON from the offset to start at in each partition."""
     return json.dumps({topic: {str(partition): first for partition, first in offsets.items()}})
