@@ -9,7 +9,8 @@ of its answer where the benchmark gives one.
 
 The latent space has as many dimensions as items, so none of them fades in it. Only words
 of the benchmark have a place there, and a window that holds all of a short item is a
-candidate whatever else surrounds the item.
+candidate whatever else surrounds the item. Words of a short item are common together, so it
+must stand in a text as an unbroken run.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 ITEMS_AT_ONCE = 500
+BLOCKS_AT_ONCE = 4
+SHORT_ITEM = 12
 STEP_WORDS = 16
 WORDS_AT_ONCE = 1024 * STEP_WORDS
 MIN_SHARED = 0.5
@@ -57,7 +60,9 @@ class Item:
         self._places = {word: 0 for word in self.answer} | _places(self.words)
 
     def covered(self, passage: list[int]) -> float:
-        """Share of the item that a passage repeats in order; 0 unless it also repeats most of the answer."""
+        """Share of the item that a passage repeats in order; 0 unless it also repeats most of the answer, and all of a short item at a stretch."""
+        if len(self.words) < SHORT_ITEM and not any(passage[k : k + len(self.words)] == self.words for k in range(len(passage))):
+            return 0.0
         passage = [word for word in passage if word in self._places]
         if len(passage) < MIN_COVERED * len(self.words):
             return 0.0
@@ -85,17 +90,20 @@ def common_words(places: dict[int, int], length: int, passage: list[int]) -> int
 
 @dataclass
 class LatentIndex:
-    """One block of benchmark items with unit latent vectors and their lengths before, and the latent vector of each of their words by rarity."""
+    """One block of benchmark items with unit latent vectors and their lengths before.
+
+    ``rows`` gives each word's row in ``latent``, its latent vector by rarity; the last row, of
+    zeros, is that of words the block does not have.
+    """
 
-    vocabulary: dict[str, int]
+    rows: np.ndarray
     latent: np.ndarray
     items: list[Item]
     vectors: np.ndarray
     lengths: np.ndarray
 
-    def leaks_in(self, text: str | None) -> list[tuple[object, float, float]]:
-        """Items that a text leaks: id, best cosine and share covered. Long texts are searched part by part."""
-        words = word_numbers(text, self.vocabulary)
+    def leaks_in(self, words: np.ndarray) -> list[tuple[object, float, float]]:
+        """Items that a text, given as word numbers, leaks: id, best cosine and share covered. Long texts are searched part by part."""
         best: dict[int, tuple[float, float]] = {}
         for first in range(0, len(words), WORDS_AT_ONCE):
             self._search(words, first, best)
@@ -108,10 +116,12 @@ class LatentIndex:
         lengthen a window's vector, and would hide a short item in it from a bound on the cosine.
         """
         part = words[first : first + WORDS_AT_ONCE + 2 * STEP_WORDS]
-        places = np.flatnonzero(part >= 0)
-        steps = np.arange(0, min(WORDS_AT_ONCE, len(words) - first), STEP_WORDS)
-        sums = np.concatenate([np.zeros((1, self.latent.shape[1]), np.float32), np.cumsum(self.latent[part[places]], axis=0)])
-        windows = sums[np.searchsorted(places, steps + 3 * STEP_WORDS)] - sums[np.searchsorted(places, steps)]
+        steps = -(-len(part) // STEP_WORDS)
+        padded = np.full(steps * STEP_WORDS, -1)
+        padded[: len(part)] = part
+        sums = np.zeros((steps + 2, self.latent.shape[1]), np.float32)
+        np.sum(self.latent[self.rows[padded].reshape(steps, STEP_WORDS)], axis=1, out=sums[:steps])
+        windows = (sums[:-2] + sums[1:-1] + sums[2:])[: -(-min(WORDS_AT_ONCE, len(words) - first) // STEP_WORDS)]
         shared = windows @ self.vectors.T
         near = shared >= MIN_SHARED * np.minimum(np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6), self.lengths)
         for window, k in np.argwhere(near).tolist():
@@ -177,22 +187,31 @@ def latent_words(items: DataFrame, vocabulary: dict[str, int], rarity: np.ndarra
     return left[:, values > 1e-6 * max(values[0], 1e-12)].astype(np.float32)
 
 
-def build_index(docs: DataFrame, items: DataFrame, text_col: str = "text") -> LatentIndex | None:
-    """Index a bounded block of items (``id``, ``text``, ``answer``); None if no item has a word."""
-    spark = docs.sparkSession
+def build_indexes(docs: DataFrame, items: DataFrame, text_col: str = "text") -> tuple[dict[str, int], list[LatentIndex]]:
+    """Word numbers and block by block indexes of a bounded list of items (``id``, ``text``, ``answer``) with words."""
     rows = [row for row in items.collect() if words_of(row["text"])]
-    if not rows:
-        return None
     answers = [row["answer"] for row in rows if row["answer"] is not None]
     vocabulary = {w: k for k, w in enumerate(sorted({w for t in [*(row["text"] for row in rows), *answers] for w in words_of(t)}))}
+    if not rows:
+        return vocabulary, []
     rarity = word_rarity(docs, vocabulary, text_col)
+    blocks = -(-len(rows) // ITEMS_AT_ONCE)
+    return vocabulary, [_build_index(docs.sparkSession, rows[k::blocks], vocabulary, rarity) for k in range(blocks)]
+
+
+def _build_index(spark: SparkSession, rows: list[Row], vocabulary: dict[str, int], rarity: np.ndarray) -> LatentIndex:
+    own = {w: k for k, w in enumerate(sorted({w for row in rows for w in words_of(row["text"])}))}
+    places = np.array([vocabulary[w] for w in own])
     numbered = spark.createDataFrame([(k, row["text"]) for k, row in enumerate(rows)], "row bigint, text string")
-    latent = latent_words(numbered, vocabulary, rarity, len(rows))
+    latent = latent_words(numbered, own, rarity[places], len(rows))
+    weighted = np.zeros((len(own) + 1, latent.shape[1]), np.float32)
+    weighted[:-1] = rarity[places, None] * latent
+    word_rows = np.full(len(vocabulary) + 1, len(own))
+    word_rows[places] = np.arange(len(own))
     prepared = [Item(row["id"], row["text"], row["answer"], vocabulary) for row in rows]
-    weighted = (rarity[:, None] * latent).astype(np.float32)
-    vectors = np.stack([weighted[i.words].sum(axis=0) for i in prepared])
+    vectors = np.stack([weighted[word_rows[i.words]].sum(axis=0) for i in prepared])
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
-    return LatentIndex(vocabulary, weighted, prepared, vectors / lengths[:, None], lengths)
+    return LatentIndex(word_rows, weighted, prepared, vectors / lengths[:, None], lengths)
 
 
 def find_leaks(
@@ -206,27 +225,29 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item it repeats or paraphrases: both ids, ``cosine`` and ``covered``.
 
-    With an answer column, most of an item's answer must be repeated too. Items are taken
-    in blocks of bounded size, each against all documents in whole. Null and empty texts and
+    With an answer column, most of an item's answer must be repeated too. About two thousand items
+    are searched for at once, in blocks, in one reading of all documents in whole. Null and empty texts and
     items leak nothing; repeated rows are reported once for each row; other columns are ignored.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None)
     wanted = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text"), answer.cast("string").alias("answer"))
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, `{item_id_col}` string, cosine double, covered double"
-    blocks = max(1, -(-wanted.count() // ITEMS_AT_ONCE))
+    searches = max(1, -(-wanted.count() // (ITEMS_AT_ONCE * BLOCKS_AT_ONCE)))
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        index = build_index(docs, wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block), text_col)
-        if index:
-            found = found.union(_search(docs.select(id_col, text_col), index, schema, found.columns))
+    for search in range(searches):
+        vocabulary, indexes = build_indexes(docs, wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(searches)) == search), text_col)
+        if indexes:
+            found = found.union(_search(docs.select(id_col, text_col), vocabulary, indexes, schema, found.columns))
     return found.withColumn(item_id_col, F.col(item_id_col).cast(benchmark.schema[item_id_col].dataType))
 
 
-def _search(docs: DataFrame, index: LatentIndex, schema: str, names: list[str]) -> DataFrame:
+def _search(docs: DataFrame, vocabulary: dict[str, int], indexes: list[LatentIndex], schema: str, names: list[str]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-            leaks = [(doc_id, *leak) for doc_id, text in pairs for leak in index.leaks_in(text.as_py())]
+            leaks = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = word_numbers(text.as_py(), vocabulary)
+                leaks += [(doc_id, *leak) for index in indexes for leak in index.leaks_in(words)]
             if leaks:
                 kinds = [batch.schema.field(0).type, pa.string(), pa.float64(), pa.float64()]
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*leaks, strict=True), kinds, strict=True)]

@@ -169,6 +169,13 @@ def made_up_text(draw, words, n):
     return " ".join(draw.choices(words, k=n)) + "."
 
 
+def test_short_items_must_stand_unbroken(spark):
+    texts = ["to be or what is it to not be, or so they say to us", "they say: to be, or not to be! and go", "be not to"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "To be or not to be"), (2, "")], "item_id int, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()] == [(1, 1)]
+
+
 def test_leaks_are_found_when_paraphrased(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
