@@ -7,6 +7,7 @@ their accuracy can be measured. The part is set by a checksum of the document id
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ridelog.session import new_run_folder
 from ridelog.sources.tables import read_table
 
 
-# Environment variable with the secret that pseudonyms depend on; without it they are those of a public key.
+# Environment variable with the secret that pseudonyms depend on; without it each run draws its own.
 PSEUDONYM_KEY = "PSEUDONYM_KEY"
 
 
@@ -101,8 +102,8 @@ def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised(docs: DataFrame) -> DataFrame:
-    """``docs`` with pseudonyms under the key that the environment names."""
-    return pseudonyms.pseudonymise_column(docs, os.environ.get(PSEUDONYM_KEY, "ridelog"))
+    """``docs`` with pseudonyms under the key that the environment names, or a random one that nobody keeps."""
+    return pseudonyms.pseudonymise_column(docs, os.environ.get(PSEUDONYM_KEY) or secrets.token_hex(32))
 
 
 def scan_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 # How notices begin and what may follow the licence's name in the same sentence.
 _OPENING = (
-    "(?:(?:(?:this|the|our|all) (?:[a-z0-9]+ ){1,3}(?:is|are) |code )?(?:dual )?(?:made )?(?:licen[sc]ed|released|distributed|available|published)"
+    "(?:(?:(?:this|the|our|all) (?:[a-z0-9]+ ){1,5}(?:is|are) |code )?(?:dual )?(?:made )?(?:licen[sc]ed|released|distributed|available|published)"
     "(?: as open source)? under (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of )?(?:the )?|spdx license identifier )"
 )
-_ENDING = "(?:please )?(?:see|refer to|read|for (?:more |further )?(?:details|information)|(?:as |which can be )?(?:found|described|stated) in|at your option) "
+_ENDING = "(?:please )?(?:see|refer to|read|for (?:more |further )?(?:details|information)|(?:as |which can be )?(?:found|described|stated) in|which (?:is available|accompanies)|at your option) "
 # Names of licences in notices, by SPDX identifier.
 LICENCE_NAMES = {
     "MIT": ["mit license", "mit licence", "mit"],
@@ -35,6 +35,9 @@ LICENCE_NAMES = {
     "BSD-3-Clause": ["bsd 3 clause license", "new bsd license", "modified bsd license"],
     "MPL-2.0": ["mozilla public license version 2 0", "mpl 2 0"],
     "ISC": ["isc license"],
+    "Zlib": ["zlib license", "zlib libpng license"],
+    "BSL-1.0": ["boost software license version 1 0", "boost software license 1 0", "boost software license"],
+    "EPL-2.0": ["eclipse public license version 2 0", "eclipse public license v 2 0", "eclipse public license v2 0", "eclipse public license 2 0"],
     "CC0-1.0": ["cc0 1 0", "cc0"],
     "CC-BY-4.0": ["cc by 4 0", "creative commons attribution 4 0 international license"],
     "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
@@ -66,6 +69,9 @@ SENTENCES = {
     "agpl-text": "gnu affero general public license version 3 19 november 2007",
     "mozilla-text": "mozilla public license version 2 0",
     "cc0-text": "cc0 1 0 universal",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "boost-text": "boost software license version 1 0 august 17th 2003",
+    "eclipse-text": "eclipse public license v 2 0",
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 # Creative Commons texts differ in the name that this sentence gives them.
@@ -86,6 +92,9 @@ RULES = [
     ("GPL-2.0-or-later", ["free-software-2"]),
     ("MPL-2.0", ["mozilla"]),
     ("Unlicense", ["public-domain"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-text"]),
+    ("EPL-2.0", ["eclipse-text"]),
     ("LGPL-3.0-or-later", ["free-software-lesser"]),
     ("LGPL-2.1-or-later", ["free-software-lesser-2"]),
     ("AGPL-3.0-or-later", ["free-software-affero"]),
@@ -99,9 +108,11 @@ RULES = [
     ("CC0-1.0", ["cc0-text"]),
     *((f"CC-{terms}-4.0", [f"cc-text-{terms}"]) for terms in _CC_TERMS),
 ]
+# Many texts name their own organisation, or several, here.
+_HOLDER, _ANY_HOLDER = "the name of the copyright holder nor", "the name of [a-z0-9]+(?: [a-z0-9]+){0,15}? nor"
 # A text that says none of this holds no known sentence.
 _HINT = r"(?i)licen[sc]e|permission|redistribution|copyright|public domain|free software|cc0|(?:ed|available|source)\W+under"
-_END = r"\n\s*\n|\.(?![A-Za-z0-9])|(?<=conditions are met|following conditions):"
+_END = r"\n\s*\n|(?<!Inc|Ltd|Corp|Co)\.(?![A-Za-z0-9])|(?<=conditions are met|following conditions|following restrictions):"
 # Marks for the end of a sentence and of a line, and what may stand between two words of a sentence.
 _STOP, _LINE = "\x01", "\x02"
 _GAP = f" (?:{_LINE} )?"
@@ -132,12 +143,13 @@ def known_sentences(text: Column) -> Column:
     names = notice_names()
     name, end = _any_of(names), f"(?= (?:[{_STOP}{_LINE}]|{_ENDING}))"
     notice = f"{_OPENING}{name}(?: (?:and|or) (?:the )?{name})*"
-    sentence = _any_of(SENTENCES.values()).replace("this program is free", "this (?:program|library|software|file) is free")
+    sentence = _any_of(SENTENCES.values()).replace("this program is free", "this (?:program|library|software|file) is free").replace(_HOLDER, _ANY_HOLDER)
     pattern = f"(?<=[{_STOP}{_LINE}] )" + f"(?:{sentence}|{notice}){end}".replace(" ", _GAP)
     found = F.regexp_extract_all(marked_words(text), F.lit(pattern), F.lit(0))
 
     def identified(words: Column) -> Column:
         plain = F.regexp_replace(F.regexp_replace(words, f"{_LINE} ", ""), "^this (?:library|software|file) is free", "this program is free")
+        plain = F.regexp_replace(plain, f"^neither {_ANY_HOLDER}", f"neither {_HOLDER}")
         named = F.regexp_extract_all(F.regexp_replace(plain, f"^{_OPENING}", ""), F.lit(rf"\b{name}\b"), F.lit(0))
         notices = F.transform(named, lambda n: F.concat(F.lit("notice:"), F.element_at(_table(names), n)))
         sentence = F.element_at(_table({text: key for key, text in SENTENCES.items()}), plain)

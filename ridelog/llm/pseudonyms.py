@@ -118,16 +118,20 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _moved_day(day: Column, key: str) -> Column:
-    """Days from 1900-01-01 to 2100-01-01 are 150 times 487."""
-    number = F.datediff(day, F.lit("1900-01-01").cast("date"))
-    pair = _permute(key, "date", F.floor(number / 487), number % 487, F.lit(150), F.lit(487))
-    return F.date_add(F.lit("1900-01-01").cast("date"), (pair["a"] * 487 + pair["b"]).cast("int"))
+    """Another day between 1900 and 2099, the same one however the date was written.
+
+    Days up to the 12th move among themselves, and so do later ones: a date can be read with
+    its month first only if its day could not be a month, and that must stay so.
+    """
+    early = _permute(key, "early day", F.year(day) - 1900, (F.month(day) - 1) * 12 + F.dayofmonth(day) - 1, F.lit(200), F.lit(144))
+    moved = F.make_date((early["a"] + 1900).cast("int"), (F.floor(early["b"] / 12) + 1).cast("int"), (early["b"] % 12 + 1).cast("int"))
+    return F.when(F.dayofmonth(day) <= 12, moved).otherwise(_moved_late_day(day, key))
 
 
-def _month_first(day: Column, key: str) -> Column:
-    """Dates after the 12th move among themselves, as others would read as day first. 29 February moves among leap years."""
+def _moved_late_day(day: Column, key: str) -> Column:
+    """Another day after the 12th. 29 February moves among leap years."""
     days = F.array(*(F.lit(f"{m:02}-{d:02}") for m in range(1, 13) for d in range(13, monthrange(2001, m)[1] + 1)))
-    pair = _permute(key, "month first", F.year(day) - 1900, F.array_position(days, F.date_format(day, "MM-dd")) - 1, F.lit(200), F.size(days))
+    pair = _permute(key, "late day", F.year(day) - 1900, F.array_position(days, F.date_format(day, "MM-dd")) - 1, F.lit(200), F.size(days))
     leap = F.floor((F.year(day) - 1904) / 4)
     leaps = _permute(key, "leap day", F.floor(leap / 7), leap % 7, F.lit(7), F.lit(7))
     moved = F.concat_ws("-", (pair["a"] + 1900).cast("string"), F.get(days, pair["b"].cast("int")))
@@ -135,6 +139,14 @@ def _month_first(day: Column, key: str) -> Column:
     return F.when(F.date_format(day, "MM-dd") == "02-29", moved_leap).otherwise(moved).cast("date")
 
 
+def _ssn(value: Column, key: str) -> Column:
+    """Another valid number: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    area, group, serial = (F.substring(value, *place).cast("int") for place in ((1, 3), (5, 2), (8, 4)))
+    pair = _permute(key, "ssn", area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999))
+    new = pair["a"] + F.when(pair["a"] >= 665, 2).otherwise(1), F.floor(pair["b"] / 9999) + 1, pair["b"] % 9999 + 1
+    return F.concat_ws("-", *(F.lpad(part.cast("string"), n, "0") for part, n in zip(new, (3, 2, 4), strict=True)))
+
+
 def _joined(sign: Column, first: Column, second: Column, third: Column) -> Column:
     return F.concat(first, sign, second, sign, third)
 
@@ -152,7 +164,7 @@ def _date(value: Column, key: str) -> Column:
 
     moved = F.when(value.rlike(r"^\d{4}"), F.date_format(_moved_day(F.try_to_date(value, "yyyy-MM-dd"), key), "yyyy-MM-dd"))
     moved = moved.when(day_first.isNotNull(), written(_moved_day(day_first, key), "d", "M"))
-    return F.coalesce(moved.when(month_first.isNotNull(), written(_month_first(month_first, key), "M", "d")), value)
+    return F.coalesce(moved.when(month_first.isNotNull(), written(_moved_day(month_first, key), "M", "d")), value)
 
 
 def _hashed(value: Column, key: str, kind: str) -> Column:
@@ -173,7 +185,7 @@ def pseudonym(value: Column, key: str) -> Column:
         ("email", F.concat(F.substring(_hashed(F.lower(value), key, "email"), 1, 16), F.lit("@mail.invalid"))),
         ("secret", _secret(value, key)),
         ("date", _date(value, key)),
-        ("ssn", _in_format(value, permute_digits(_digits(value), key, "ssn"))),
+        ("ssn", _ssn(value, key)),
         ("ip", _ip(value, key)),
         ("card", _card(value, key)),
         ("phone", _phone(value, key)),

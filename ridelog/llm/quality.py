@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelog.llm.sampling import bounded_sample
 
+SAMPLE_PASSAGES = 256
 SAMPLE_ROWS = 4000
 PASSAGE_WORDS = 64
 _HIDDEN, _ATTENTION = 24, 12
@@ -125,12 +126,19 @@ def _gradients(model: QualityModel, passages: np.ndarray, starts: np.ndarray, la
 def train(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS
 ) -> QualityModel:
-    """Learn from documents labelled 0 or 1; at most ``sample_rows`` of them are used. Null labels are left out."""
+    """Learn from documents labelled 0 or 1; at most ``sample_rows`` of them are used. Null labels are left out.
+
+    Of a very long document, ``SAMPLE_PASSAGES`` passages spread over all of it are used. Repeated
+    rows count again. Labels of one kind only teach that kind; without any, every score is one half.
+    """
 
     @F.arrow_udf("array<array<float>>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             passages, starts = encode_passages(texts.to_pylist())
+            edges = zip(starts, np.append(starts[1:], len(passages)), strict=True)
+            spread = [np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(np.int64)) for a, b in edges]
+            passages, starts = passages[np.concatenate([[], *spread]).astype(np.int64)], np.cumsum([0, *map(len, spread)])[:-1]
             rows = pa.ListArray.from_arrays(np.arange(len(passages) + 1, dtype=np.int32) * FEATURES, pa.array(passages.ravel()))
             yield pa.ListArray.from_arrays(np.append(starts, len(passages)).astype(np.int32), rows)
 
@@ -142,6 +150,8 @@ def train(
     shapes = {"encode": (FEATURES, _HIDDEN), "encode_bias": (_HIDDEN,), "tone": (_HIDDEN, _ATTENTION), "gate": (_HIDDEN, _ATTENTION)}
     shapes |= {"energy": (_ATTENTION,), "final": (_HIDDEN,), "final_bias": (1,)}
     model = QualityModel({k: (rng.normal(0, 1 / np.sqrt(s[0]), s) if "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shapes.items()})
+    if not bags:
+        return QualityModel({k: np.zeros_like(v) for k, v in model.weights.items()})
     first, second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
     step, rate, batch = 0, 0.01, 64
     for _ in range(12):

@@ -105,6 +105,10 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     )
 
 
+def _hex(bits: Column) -> Column:
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """One row a document: its id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id it is linked to.
 
@@ -123,7 +127,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = members.join(smallest, "root").select("fp", "component_id")
     return prints.join(component, "fp").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col), _hex(F.col("fp")).alias("fingerprint"), "component_id"
     )
 
 
@@ -132,7 +136,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat both id and text stay once. Rows without an id are dropped when
     linked to a document that has one and stay otherwise, as nothing can name them.
+    Groups are found on fingerprints alone; texts are shuffled once at most.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, words)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates([id_col, text_col])
+    groups = materialize(near_duplicate_groups(docs, id_col, text_col, words))
+    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
+    named = docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi").dropDuplicates([id_col, text_col])
+    linked = groups.where(F.col("component_id").isNotNull()).select(F.col("fingerprint").alias("_linked")).distinct()
+    unnamed = docs.where(F.col(id_col).isNull()).withColumn("_print", _hex(fingerprint(F.col(text_col), words)))
+    unnamed = unnamed.join(linked, F.col("_print") == F.col("_linked"), "left_anti").drop("_print").dropDuplicates([text_col])
+    return named.unionByName(unnamed)

@@ -227,3 +227,49 @@ def test_classifiers_on_texts_kept_out(spark):
     assert np.mean([(models[2].score(t) >= 0.3) == bool(r.toxic) for t, r in zip(texts, scored, strict=True)]) > 0.95
     assert models[0].predict(None) == models[0].predict("123 !") == ("und", 0.0)
     assert all(0 <= s <= 1 for s in [*models[1].score([None, ""]), models[2].score(None), models[2].score("")])
+
+
+def test_rows_without_an_id_go_only_when_linked_to_one_that_has(spark):
+    text, other = "one two three four five six", "quite another text about something else"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, other), (None, other)], "doc_id int, text string")
+    assert sorted((str(r.doc_id), r.text) for r in simhash.drop_near_duplicates(docs).collect()) == [("1", text), ("None", other)]
+
+
+def test_equal_dates_stay_linked_however_written(spark):
+    # All dates are made up for the test.
+    cases = [("1985-12-31", "12/31/1985", "31.12.1985"), ("2001-04-09", "09/04/2001", "9-4-2001"), ("1984-02-29", "02/29/1984", "29/2/1984")]
+    docs = spark.createDataFrame([(" and ".join(c),) for c in cases], "text string")
+    for row in pseudonyms.pseudonymise_column(docs, "key").collect():
+        iso, first, second = row.text.split(" and ")
+        year, month, day = map(int, iso.split("-"))
+        assert {int(n) for n in re.split("[/.-]", first)} == {int(n) for n in re.split("[/.-]", second)} == {year, month, day}
+        assert row.text not in map(" and ".join, cases)
+
+
+def test_social_security_pseudonyms_are_valid_and_distinct(spark):
+    # All numbers are made up for the test.
+    draw = random.Random(1)
+    numbers = {f"{draw.choice([1, 665, 667, 899, draw.randrange(1, 666)]):03}-{draw.randrange(1, 100):02}-{draw.randrange(1, 10000):04}" for _ in range(1500)}
+    found = {r.text for r in pseudonyms.pseudonymise_column(spark.createDataFrame([(n,) for n in numbers], "text string"), "key").collect()}
+    assert len(found) == len(numbers)
+    assert all(re.fullmatch(pseudonyms.PATTERNS["ssn"], n) for n in found)
+
+
+def test_quality_without_labels_says_nothing(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, quality int")
+    model = quality.train(docs)
+    assert model.score(["some text", None]).tolist() == [0.5, 0.5]
+
+
+def test_licences_that_name_their_own_organisation(spark):
+    bsd = ". ".join(licences.SENTENCES[k] for k in ("redistribute", "keep-source", "keep-binary", "no-endorsement")) + "."
+    cases = {
+        bsd.replace("copyright holder nor", "University of Example Labs, Inc. nor"): ["BSD-3-Clause"],
+        bsd.replace("the name of the copyright holder nor", "the name of Example nor"): ["BSD-3-Clause"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org": ["EPL-2.0"],
+        licences.SENTENCES["zlib-grant"].capitalize() + ":\n\n1. The origin": ["Zlib"],
+        "Released under the zlib license.": ["Zlib"],
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t, t) for t in cases], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == cases
