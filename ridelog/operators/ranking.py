@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.operators.trips import trip_endpoints
+from ridelog.session import materialize
 
 # Order of messages in the topic: producer time, then partition, then offset.
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
@@ -131,39 +132,18 @@ def station_visit_map(visits: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_stations(clean: DataFrame, k: int = 3, counters: int = 2000) -> DataFrame:
-    """Top-k stations per day by visits from a mergeable frequent-items summary.
+def approx_top_stations(clean: DataFrame, k: int = 3, counters: int = 10_000) -> DataFrame:
+    """Top-k stations per day by visits from a frequent-items sketch, with an error of a few visits in ``counters``.
 
-    Each input partition counts its endpoints per day and station, then keeps at
-    most ``counters`` stations per day, lowering every kept count by the count of
-    the first dropped station (the Misra-Gries reduction). Stations whose count falls to
-    zero stay candidates, so a day of equally busy stations is not lost. The summaries are
-    summed across partitions, so each estimate is a lower bound within
-    ``total visits / (counters + 1)`` of the exact count and the shuffle carries at
-    most ``counters`` rows per day and partition, however many stations a day has.
+    A day's sketch keeps at most ``counters`` stations, however many it has. It names none that
+    might not be frequent, so days of equally busy stations can come back short; those are
+    counted exactly.
     """
-    import pandas as pd
-
-    def reduce_summary(summary: "pd.Series") -> "pd.Series":
-        frame = summary.rename("visits").reset_index().sort_values(["date", "visits"], ascending=[True, False])
-        slot = frame.groupby("date").cumcount()
-        if not (slot >= counters).any():
-            return summary
-        cutoff = frame[slot == counters].set_index("date")["visits"]
-        kept = frame[slot < counters].copy()
-        kept["visits"] = kept["visits"] - kept["date"].map(cutoff).fillna(0).astype("int64")
-        return kept.set_index(["date", "station"])["visits"]
-
-    def summarise(batches):
-        summary = None
-        for batch in batches:
-            counts = batch.groupby(["date", "station"], sort=False).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0).astype("int64")
-            summary = reduce_summary(summary)
-        if summary is not None and len(summary):
-            yield summary.rename("visits").reset_index()[["date", "station", "visits"]]
-
     endpoints = trip_endpoints(clean).select("date", "station")
-    summaries = endpoints.mapInPandas(summarise, "date string, station string, visits long")
-    estimates = summaries.groupBy("date", "station").agg(F.sum("visits").alias("visits"))
-    return top_stations(estimates, k)
+    sketched = endpoints.groupBy("date").agg(F.expr(f"approx_top_k(station, {k}, {counters})").alias("top"))
+    found = materialize(sketched.select("date", F.transform("top", lambda t: t["item"]).alias("stations")))
+    short = found.where(F.size("stations") < k).select("date")
+    if short.isEmpty():
+        return found
+    exact = endpoints.join(short, "date", "left_semi").groupBy("date", "station").agg(F.count("*").alias("visits"))
+    return found.where(F.size("stations") >= k).unionByName(top_stations(exact, k))

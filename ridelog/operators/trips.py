@@ -32,8 +32,10 @@ def decode_text(frame: DataFrame, text: Column, more_fields: tuple[str, ...] = (
     ``more_fields`` are further payload fields to add; they have no part in what is a valid trip.
 
     The parse sits behind a generator, so filters on the decoded fields are not
-    pushed below it and ``from_json`` runs once per row.
+    pushed below it and ``from_json`` runs once per row. A trip field may hold an object that
+    repeats a key: this is standard JSON, which Spark reads only if the session allows it.
     """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = frame.select("*", text.alias("__text")).select(
         "*", F.explode(F.array(tj.parse_trip_json(F.col("__text"), more_fields))).alias("__json")
     )

@@ -55,3 +55,11 @@ def test_frequent_items_summary_with_few_counters(spark, data_root):
         c3 = sorted(day.values(), reverse=True)[min(3, len(day)) - 1]
         # Each partition loses at most its own visits / (counters + 1), so the sum is bounded by total / (counters + 1).
         assert all(day[s] >= c3 - total / (counters + 1) for s in r.stations)
+
+
+def test_days_of_equally_busy_stations_are_not_left_short(spark):
+    # Made-up trips: more stations than counters, all with the same visits.
+    rows = [("2026-05-03", f"s{k:03}", f"s{k:03}") for k in range(300)] + [("2026-05-04", "a", "b")]
+    clean = spark.createDataFrame(rows, "date string, from_station string, to_station string")
+    found = {r.date: r.stations for r in ranking.approx_top_stations(clean, counters=50).collect()}
+    assert len(set(found["2026-05-03"])) == 3 and sorted(found["2026-05-04"]) == ["a", "b"]

@@ -41,6 +41,7 @@ DECODE_CASES = [
     ('{"start_time":12345678901}', "bad_start_time"),
     ('{"start_time":"2026-05"}', "bad_start_time"),
     ('{%s,"from_station_name":"A","from_station_name":"B"}' % AT, None),
+    ('{%s,"end_time":{"a":1,"a":2}}' % AT, "bad_field"),
 ]
 
 
