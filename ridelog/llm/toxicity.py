@@ -1,6 +1,8 @@
 """Toxicity by weak supervision.
 
-Many cheap voters look at each document: lexicons and patterns. A generative label
+Many cheap voters look at each document: lexicons of insults, and patterns that read
+the text in other ways: insults thrown at the reader, shouted, repeated at once or
+masked by signs, and threats, which need no insult at all. A generative label
 model estimates from their votes how accurate each voter is and which voters repeat
 one another, and turns the votes into posterior labels. A linear classifier on the
 evidence found in a text is trained on those posteriors and does the scoring.
@@ -28,7 +30,6 @@ from ridelog.llm.sampling import bounded_sample
 from ridelog.session import materialize
 
 SAMPLE_ROWS = 6000
-MOST_STEMS = 20_000
 _WORDS_KEPT = 400_000
 _DENSE = 150
 _STEM_LETTERS = (4, 5, 6)
@@ -41,6 +42,40 @@ INSULTS = (
     "lunatic maggot moron pathetic pig scum shit shut slut stupid trash ugly vermin vile whore worthless"
 ).split()
 
+_ANY_INSULT = f"(?:{'|'.join(INSULTS)})s?"
+_SIGNS = "*@$#!0-9"
+_MASKED = "|".join(w[0] + "".join(f"[{c}{_SIGNS}]" for c in w[1:-1]) + w[-1] for w in INSULTS if len(w) > 3)
+_YOU = "you|your|ur|du|ihr|tu|vous|usted|eres"
+_HARM = "kill|hurt|beat|shoot|stab|hang|strangle|burn"
+
+# Singular and plural, as whole words.
+_ENDINGS = (".", "s.")
+_GIVEN = {w + end for w in INSULTS for end in _ENDINGS}
+
+# Patterns that hold an insult; only texts in which a given insult was found are searched for them.
+INSULT_PATTERNS = {
+    "address": re.compile(rf"\b(?:{_YOU})(?:'re)?\s+(?:\w+\s+){{0,3}}{_ANY_INSULT}\b|\b{_ANY_INSULT}\s+like\s+you\b", re.IGNORECASE),
+    "shout": re.compile(rf"\b{_ANY_INSULT.upper()}\b|\b(?i:{_ANY_INSULT})\s*!!"),
+    "repeat": re.compile(rf"\b({_ANY_INSULT})\W+(?:\w+\W+){{0,2}}\1\b", re.IGNORECASE),
+}
+# Patterns that any text is searched for.
+OPEN_PATTERNS = {
+    "threat": re.compile(
+        rf"\b(?:i|we)(?:\s+will|'ll|\s+am\s+going\s+to|'m\s+(?:going\s+to|gonna)|\s+should)\s+(?:{_HARM})\s+(?:you|them|him|her)\b"
+        rf"|\b(?:{_HARM})\s+yourself\b|\b(?:hope\s+you|you\s+(?:should|deserve\s+to|will))\s+(?:die|rot|suffer|burn)\b",
+        re.IGNORECASE,
+    ),
+    "mask": re.compile(rf"(?<![\w{_SIGNS}])(?=[a-z]+[{_SIGNS}])(?:{_MASKED})s?(?![\w{_SIGNS}])", re.IGNORECASE),
+}
+# Names under which found patterns stand among the evidence; a stem never begins with a colon.
+PATTERNS = [":" + name for name in (*INSULT_PATTERNS, *OPEN_PATTERNS)]
+
+
+def patterns_in(text: str, insulted: bool) -> Counter:
+    """How often each pattern occurs in a text; those around an insult are left out where none was found."""
+    searched = INSULT_PATTERNS | OPEN_PATTERNS if insulted else OPEN_PATTERNS
+    return Counter({":" + name: n for name, pattern in searched.items() if (n := sum(1 for _ in pattern.finditer(text)))})
+
 
 def _stems_of(word: str) -> list[str]:
     """A whole word, marked by a full stop so that ``pig.`` is not the beginning of ``pigment``, and its beginnings."""
@@ -86,7 +121,7 @@ def find_stems(labelled: DataFrame, text_col: str) -> list[str]:
     counted = materialize(texts.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(toxic.alias("bad"), F.count("*").alias("n")))
     needed = math.log(0.05 / counted.count()) / math.log(min(0.5, max(0.01, share)))
     telling = counted.where((F.col("bad") >= needed) & ((F.col("n") - F.col("bad")) * 20 <= F.col("bad")))
-    return sorted(row["stem"] for row in telling.orderBy(F.desc("bad"), "stem").limit(MOST_STEMS).collect())
+    return sorted(row["stem"] for row in telling.select("stem").collect())
 
 
 @dataclass
@@ -127,7 +162,7 @@ def fit_label_model(votes: np.ndarray, toxic_share: float, rounds: int = 30) ->
 
 
 class Lexicon:
-    """Finds the stems of a fixed list in texts; remembers the words it has looked up."""
+    """Finds patterns and the stems of a fixed list in texts; remembers the words it has looked up."""
 
     def __init__(self, listed: list[str]) -> None:
         self._listed = set(listed)
@@ -135,7 +170,7 @@ class Lexicon:
         self._words: dict[str, tuple[str, ...]] = {}
 
     def find(self, text: str | None) -> Counter:
-        """The listed stems of a text and how often each occurs."""
+        """The listed stems and the patterns of a text, and how often each occurs."""
         if len(self._words) > _WORDS_KEPT:
             self._words.clear()
         words, looked_up, found = _WORD.findall((text or "").lower()), self._words, Counter()
@@ -144,12 +179,13 @@ class Lexicon:
                 looked_up[word] = tuple(s for s in _stems_of(word) if s in self._bare)
             if looked_up[word]:
                 found.update(looked_up[word])
-        return Counter({s: n for s, n in _with_dense(found, len(words)).items() if s in self._listed})
+        stems_found = Counter({s: n for s, n in _with_dense(found, len(words)).items() if s in self._listed})
+        return stems_found + patterns_in(text or "", not _GIVEN.isdisjoint(stems_found))
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of the linear classifier over lexicon stems; the last weight is for how many distinct ones occur."""
+    """Weights of the linear classifier over lexicon stems and patterns; the last weight is for how many distinct ones occur."""
 
     listed: list[str]
     weights: np.ndarray
@@ -174,20 +210,24 @@ def _likelihood(odds: float) -> float:
 
 
 def votes_of(found: Counter, lexicons: list[set[str]]) -> list[bool]:
-    """Votes of the lexicon voters, then of the pattern voters: insults from several lexicons, and repeated ones."""
+    """Votes of the lexicons, of two counts (insults from several lexicons, three insults), then of the patterns."""
     hits = [sum(found[s] for s in lexicon & found.keys()) for lexicon in lexicons]
-    return [h > 0 for h in hits] + [sum(h > 0 for h in hits) >= 2, sum(hits) >= 3]
+    return [h > 0 for h in hits] + [sum(h > 0 for h in hits) >= 2, sum(hits) >= 3] + [p in found for p in PATTERNS]
 
 
 def train(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
-    """Learn from documents labelled 0 or 1, at most ``sample_rows`` of them; null labels are left out."""
+    """Learn from documents labelled 0 or 1, at most ``sample_rows`` of them; null labels are left out.
+
+    Rows that repeat an id all count. Without toxic documents, or without any, the given
+    insults and the patterns are the only evidence.
+    """
     sample = bounded_sample(docs.where(F.col(label_col).isNotNull()), sample_rows, id_col)
     labelled = sample.select((F.col(label_col) == 1).alias("toxic"), F.col(text_col).alias("text"))
-    given, mined = [w + "." for w in INSULTS], find_stems(labelled, "text")
-    lexicons = [set(given[k::2]) for k in range(2)] + [{s for s in mined if xxhash.xxh32_intdigest(s) % _LEXICONS == k} for k in range(_LEXICONS)]
-    listed = sorted({*given, *mined})
+    mined = find_stems(labelled, "text")
+    lexicons = [{w + end for w in INSULTS[k::2] for end in _ENDINGS} for k in range(2)] + [{s for s in mined if xxhash.xxh32_intdigest(s) % _LEXICONS == k} for k in range(_LEXICONS)]
+    listed = sorted({*_GIVEN, *mined, *PATTERNS})
 
     @F.arrow_udf("stems array<string>, counts array<int>")
     def found_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -199,7 +239,7 @@ def train(
 
     table = labelled.select("toxic", found_in("text").alias("found")).toArrow()
     found = [Counter(dict(zip(f["stems"].as_py(), f["counts"].as_py(), strict=True))) for f in table.column("found")]
-    votes = np.array([votes_of(f, lexicons) for f in found], bool).reshape(len(found), len(lexicons) + 2)
+    votes = np.array([votes_of(f, lexicons) for f in found], bool).reshape(len(found), len(lexicons) + 2 + len(PATTERNS))
     toxic_share = float(np.mean(table.column("toxic").to_pylist())) if found else 0.1
     posterior = fit_label_model(votes, toxic_share).posterior(votes)
     model = ToxicityModel(listed, np.zeros(len(listed) + 1), -2.0)

@@ -273,3 +273,24 @@ def test_licences_that_name_their_own_organisation(spark):
     }
     found = licences.scan_licences(spark.createDataFrame([(t, t) for t in cases], "doc_id string, text string")).collect()
     assert {r.doc_id: r.licences for r in found} == cases
+
+
+def test_pattern_voters_read_more_than_single_words():
+    # All phrases are made up for the test.
+    cases = {
+        "you are all such idiots": [":address"],
+        "what a moron!!": [":shout"],
+        "MORON at work": [":shout"],
+        "a loser, a loser": [":repeat"],
+        "one day I'll hurt you": [":threat"],
+        "what an id!ot": [":mask"],
+        "b@st*rds": [":mask"],
+        "I'll kill the process, then shut the door": [],
+        "see or***, d13 and 10x for $5": [],
+        "you will find the key": [],
+        "": [],
+    }
+    lexicon = toxicity.Lexicon(sorted({*toxicity.PATTERNS, *(w + end for w in toxicity.INSULTS for end in (".", "s."))}))
+    assert {text: [s for s in lexicon.find(text) if s.startswith(":")] for text in cases} == cases
+    votes = toxicity.votes_of(lexicon.find("one day I'll hurt you"), [{"idiot."}])
+    assert votes == [False, False, False, *(p == ":threat" for p in toxicity.PATTERNS)]
