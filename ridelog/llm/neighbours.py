@@ -27,14 +27,16 @@ _BRANCHES = 8
 _LEAF_ROWS = 400
 _MOST_LEAVES = 1024
 _BLOCK_ROWS = 4096
+_PLANNED_AT_ONCE = 256
 
 
 @dataclass
 class Node:
-    """A bin of the tree: its centre, and either its branches or the number of its leaf."""
+    """A bin of the tree: its centre, and either its branches with their centres or the number of its leaf."""
 
     centre: np.ndarray
     branches: list[Node] = field(default_factory=list)
+    centres: np.ndarray | None = None
     leaf: int = -1
 
 
@@ -54,6 +56,7 @@ class KMeansTree:
             parts = [rows[nearest == k] for k in np.unique(nearest)]
             if len(parts) > 1:
                 node.branches = [self._grow(part) for part in parts]
+                node.centres = np.stack([b.centre for b in node.branches])
                 return node
         node.leaf, self.leaves = self.leaves, self.leaves + 1
         return node
@@ -74,7 +77,7 @@ class KMeansTree:
         while queue and len(found) < leaves:
             node = heapq.heappop(queue)[2]
             while node.branches:
-                far = _distances(query[None], np.stack([b.centre for b in node.branches]))[0]
+                far = _distances(query[None], node.centres)[0]
                 best = int(far.argmin())
                 for j, branch in enumerate(node.branches):
                     if j != best:
@@ -119,6 +122,14 @@ def _number_of_blocks(blocks: dict[int, int]) -> Column:
     return F.coalesce(F.get(table, F.col("leaf")), F.lit(1))
 
 
+def _floor(scores: np.ndarray, k: int) -> float:
+    """A score that more than ``k`` of the given ones reach, a little lower for rounding; minus infinity for fewer."""
+    if len(scores) <= k:
+        return -np.inf
+    floor = np.partition(scores, -k - 1)[-k - 1]
+    return floor - 1e-9 * abs(floor)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -157,23 +168,27 @@ def nearest_neighbours(
             yield pa.array([tree.visit(v, 1)[0] for v in _matrix(batch)], pa.int32())
 
     placed = materialize(distinct.select("rep", "vector", leaf_of("vector").alias("leaf")))
-    known_leaf = np.array([tree.visit(v, 1)[0] for v in known])
     visits = _visits_needed(placed, tree, known[:CALIBRATION_QUERIES], k, recall)
+    known_leaf = np.array([tree.visit(v, 1)[0] for v in known])
+    by_leaf = known[np.argsort(known_leaf, kind="stable")]
+    edges = np.concatenate([[0], np.bincount(known_leaf, minlength=tree.leaves).cumsum()])
 
     @F.arrow_udf("leaves array<int>, floor double")
     def plan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             leaves, floors = [], []
-            for vector in _matrix(batch):
-                leaves.append(tree.visit(vector, visits))
-                scores = known[np.isin(known_leaf, leaves[-1])] @ vector
-                floor = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
-                floors.append(floor - 1e-9 * abs(floor) if len(scores) > k else floor)
+            for start in range(0, len(batch), _PLANNED_AT_ONCE):
+                asks = _matrix(batch.slice(start, _PLANNED_AT_ONCE))
+                for vector, scores in zip(asks, asks @ by_leaf.T, strict=True):
+                    leaves.append(tree.visit(vector, visits))
+                    floors.append(_floor(np.concatenate([scores[edges[n] : edges[n + 1]] for n in leaves[-1]]), k))
             yield pa.StructArray.from_arrays([pa.array(leaves, pa.list_(pa.int32())), pa.array(floors, pa.float64())], ["leaves", "floor"])
 
     asked = usable_vectors(queries, id_col, vector_col)
-    query_vectors = asked.groupBy("vector").agg(F.min("id").alias("query"))
-    visited = query_vectors.withColumn("plan", plan("vector")).select("query", "vector", "plan.floor", F.explode("plan.leaves").alias("leaf"))
+    query_vectors = materialize(asked.groupBy("vector").agg(F.min("id").alias("query")))
+    # Small tables shuffle into few partitions, but planning is arithmetic: give each task a fixed number of queries.
+    spread = query_vectors.repartition(-(-query_vectors.count() // _PLANNED_AT_ONCE) or 1, "query")
+    visited = spread.withColumn("plan", plan("vector")).select("query", "vector", "plan.floor", F.explode("plan.leaves").alias("leaf"))
     visited = materialize(visited)
     row_blocks = _number_of_blocks(_blocks(placed.groupBy("leaf").count()))
     query_blocks = _number_of_blocks(_blocks(visited.groupBy("leaf").count()))
