@@ -3,9 +3,10 @@
 A folder topic stores message rows (key, value, topic, partition, offset,
 timestamp) as Parquet under ``<root>/stage=<writer>/batch=<id>/topic=<name>/``,
 one ``stage`` folder per writing job so batch ids of different writers never meet. Each batch is written to a
-hidden staging folder and renamed into place only when complete, so readers,
-including file streams that follow the folder, never list a half-written batch.
-Writing a batch id that already exists is a no-op, which makes a replayed
+hidden staging folder, renamed into place and then marked as committed. Object
+stores rename file by file, so a stop halfway can leave part of a batch: readers
+take only marked batches, and the replay of an unmarked one puts it there whole.
+Writing a batch id that is already marked is a no-op, which makes a replayed
 micro-batch harmless.
 
 Keys map to partitions by hash, so all messages of a key share a partition.
@@ -44,20 +45,30 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
+def _marker(root: str, batch: int | str) -> str:
+    """Empty file that says that a batch below ``root`` is whole."""
+    return f"{root}/_committed/{batch}"
+
+
+def _marked(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """Folder and id of every committed batch below the folders that ``root`` matches."""
+    fs, pattern = _filesystem(spark, _marker(root, "*"))
+    paths = [status.getPath() for status in fs.globStatus(pattern) or []]
+    return [(path.getParent().getParent().toString(), int(path.getName())) for path in paths]
+
+
 def last_batch(spark: SparkSession, root: str) -> int | None:
     """Largest batch id committed under a folder; None when there is none."""
-    fs, folder = _filesystem(spark, root)
-    if not fs.exists(folder):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=None)
+    return max((batch_id for _, batch_id in _marked(spark, root)), default=None)
 
 
 def commit_batch(frame: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write one batch under ``<root>/batch=<batch_id>`` atomically; False (and nothing run) when it was already there."""
+    """Write one batch under ``<root>/batch=<batch_id>`` and mark it; False (and nothing run) when it was already marked.
+
+    What an interrupted move left in its place is set aside in the staging folder, not deleted.
+    """
     spark = frame.sparkSession
-    target = batch_path(root, batch_id)
-    if path_exists(spark, target):
+    if path_exists(spark, _marker(root, batch_id)):
         return False
     staging = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex}"
     writer = frame.write.mode("overwrite")
@@ -65,12 +76,12 @@ def commit_batch(frame: DataFrame, root: str, batch_id: int, partition_by: tuple
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     fs, staged = _filesystem(spark, staging)
-    _, final = _filesystem(spark, target)
-    if not fs.rename(staged, final):
-        if path_exists(spark, target):
-            fs.delete(staged, True)
-            return False
+    _, final = _filesystem(spark, batch_path(root, batch_id))
+    _, aside = _filesystem(spark, f"{staging}-interrupted")
+    if (fs.exists(final) and not fs.rename(final, aside)) or not fs.rename(staged, final):
         raise RuntimeError(f"could not move batch {batch_id} into {root}")
+    _, marker = _filesystem(spark, _marker(root, batch_id))
+    fs.create(marker, True).close()
     return True
 
 
@@ -103,7 +114,10 @@ def read_messages(spark: SparkSession, root: str, topics: tuple[str, ...] | None
     schema = T.StructType(
         MESSAGE_SCHEMA.fields + [T.StructField("stage", T.StringType()), T.StructField("batch", T.LongType())]
     )
-    frame = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/stage=*/batch=*")
+    batches = [batch_path(stage, batch_id) for stage, batch_id in _marked(spark, f"{root}/stage=*")]
+    if not batches:
+        return spark.createDataFrame([], MESSAGE_SCHEMA)
+    frame = spark.read.schema(schema).option("basePath", root).parquet(*batches)
     frame = frame.select(*MESSAGE_SCHEMA.fieldNames())
     if topics:
         frame = frame.where(F.col("topic").isin(*topics))

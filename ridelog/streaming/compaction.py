@@ -17,7 +17,9 @@ def changelog_latest(spark: SparkSession, root: str, schema: str, key: tuple[str
     """The last committed row per key of a changelog folder: its newest compacted table and the batches after that."""
     columns = [c.split()[0] for c in schema.split(",")]
     stored = f"{schema}, batch BIGINT"
-    rows = spark.read.schema(stored).parquet(root)
+    last = topics.last_batch(spark, root)
+    # Only the newest batch can be unfinished: its writer replays it before it writes the next.
+    rows = spark.read.schema(stored).parquet(root).where(F.col("batch") <= (-1 if last is None else last))
     compacted = topics.last_batch(spark, _compacted_root(root))
     if compacted is not None:
         folder = _compacted_root(root)
@@ -31,7 +33,7 @@ def changelog_latest(spark: SparkSession, root: str, schema: str, key: tuple[str
 def compact_changelog(spark: SparkSession, root: str, schema: str, key: tuple[str, ...]) -> DataFrame:
     """Put one table of the latest row per key in place of all batches committed so far, and return it.
 
-    The table appears in one rename, so a stop at any point leaves the changelog as it
+    The table counts once it is marked as committed, so a stop at any point leaves the changelog as it
     was. Readers of latest rows no longer open the batches it replaces. Those stay on
     disk for ranking streams that have not read them yet; the store's retention may
     remove them once every stream is past them.

@@ -58,6 +58,10 @@ def clean_stream(spark: SparkSession, store: str) -> DataFrame:
 
 
 def changelog_stream(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of a changelog folder (``batch=<id>`` sub-folders) as they are committed, batch by batch."""
+    """Rows of a changelog folder (``batch=<id>`` sub-folders) as they are committed, batch by batch.
+
+    Files of a half-moved batch may have been listed before its replay set them aside; the
+    replay brings their rows again, so missing ones are passed over. Rows may come twice.
+    """
     columns = [c.split()[0] for c in schema.split(",")]
-    return spark.readStream.schema(f"{schema}, batch BIGINT").parquet(root).select(*columns)
+    return spark.readStream.schema(f"{schema}, batch BIGINT").option("ignoreMissingFiles", "true").parquet(root).select(*columns)

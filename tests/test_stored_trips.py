@@ -53,3 +53,21 @@ def test_bytes_that_are_not_text_and_unicode_blanks_are_rejected(spark):
     broken = frame.selectExpr("key", "cast(concat(value, X'FFFE') as binary) value", "topic", "partition", "offset + 9 offset", "timestamp", "timestampType")
     reasons = {r.offset: r.reason for r in tr.rejected_messages(frame.union(broken)).collect()}
     assert reasons == {0: "empty", 9: "bad_json", 10: "bad_json"}
+
+
+def test_a_half_moved_batch_is_ignored_and_then_completed(spark, scratch):
+    def rows(*keys):
+        return spark.createDataFrame([("t", k, "v") for k in keys], "topic string, key string, value string").repartition(len(keys), "key")
+
+    def keys():
+        return sorted(bytes(r.key).decode() for r in topics.read_messages(spark, scratch).collect())
+
+    assert keys() == []
+    topics.append_messages(rows("a"), scratch, 0)
+    # An interrupted move, made up for the test: some files of batch 1 are in place, its marker is not.
+    topics.to_message_rows(rows("b"), 1).write.partitionBy("topic").parquet(f"{scratch}/stage=batch/batch=1")
+    assert keys() == ["a"] and topics.last_batch(spark, f"{scratch}/stage=batch") == 0
+    assert topics.append_messages(rows("b", "c"), scratch, 1)
+    assert keys() == ["a", "b", "c"] and topics.last_batch(spark, f"{scratch}/stage=batch") == 1
+    assert not topics.append_messages(rows("d"), scratch, 1)
+    assert keys() == ["a", "b", "c"]
