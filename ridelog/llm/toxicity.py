@@ -53,28 +53,30 @@ _ENDINGS = (".", "s.")
 _GIVEN = {w + end for w in INSULTS for end in _ENDINGS}
 
 # Patterns that hold an insult; only texts in which a given insult was found are searched for them.
+# All but the shouted ones are for texts in lower case: ignoring case makes a search several times slower.
+SHOUT = re.compile(rf"\b{_ANY_INSULT.upper()}\b")
 INSULT_PATTERNS = {
-    "address": re.compile(rf"\b(?:{_YOU})(?:'re)?\s+(?:\w+\s+){{0,3}}{_ANY_INSULT}\b|\b{_ANY_INSULT}\s+like\s+you\b", re.IGNORECASE),
-    "shout": re.compile(rf"\b{_ANY_INSULT.upper()}\b|\b(?i:{_ANY_INSULT})\s*!!"),
-    "repeat": re.compile(rf"\b({_ANY_INSULT})\W+(?:\w+\W+){{0,2}}\1\b", re.IGNORECASE),
+    "address": re.compile(rf"\b(?:{_YOU})(?:'re)?\s+(?:\w+\s+){{0,3}}{_ANY_INSULT}\b|\b{_ANY_INSULT}\s+like\s+you\b"),
+    "exclaim": re.compile(rf"\b{_ANY_INSULT}\s*!!"),
+    "repeat": re.compile(rf"\b({_ANY_INSULT})\W+(?:\w+\W+){{0,2}}\1\b"),
 }
 # Patterns that any text is searched for.
 OPEN_PATTERNS = {
     "threat": re.compile(
         rf"\b(?:i|we)(?:\s+will|'ll|\s+am\s+going\s+to|'m\s+(?:going\s+to|gonna)|\s+should)\s+(?:{_HARM})\s+(?:you|them|him|her)\b"
-        rf"|\b(?:{_HARM})\s+yourself\b|\b(?:hope\s+you|you\s+(?:should|deserve\s+to|will))\s+(?:die|rot|suffer|burn)\b",
-        re.IGNORECASE,
+        rf"|\b(?:{_HARM})\s+yourself\b|\b(?:hope\s+you|you\s+(?:should|deserve\s+to|will))\s+(?:die|rot|suffer|burn)\b"
     ),
-    "mask": re.compile(rf"(?<![\w{_SIGNS}])(?=[a-z]+[{_SIGNS}])(?:{_MASKED})s?(?![\w{_SIGNS}])", re.IGNORECASE),
+    "mask": re.compile(rf"(?<![\w{_SIGNS}])(?=[a-z]+[{_SIGNS}])(?:{_MASKED})s?(?![\w{_SIGNS}])"),
 }
 # Names under which found patterns stand among the evidence; a stem never begins with a colon.
-PATTERNS = [":" + name for name in (*INSULT_PATTERNS, *OPEN_PATTERNS)]
+PATTERNS = [":" + name for name in ("shout", *INSULT_PATTERNS, *OPEN_PATTERNS)]
 
 
 def patterns_in(text: str, insulted: bool) -> Counter:
     """How often each pattern occurs in a text; those around an insult are left out where none was found."""
-    searched = INSULT_PATTERNS | OPEN_PATTERNS if insulted else OPEN_PATTERNS
-    return Counter({":" + name: n for name, pattern in searched.items() if (n := sum(1 for _ in pattern.finditer(text)))})
+    lower = text.lower()
+    found = {":" + name: len(pattern.findall(lower)) for name, pattern in (INSULT_PATTERNS | OPEN_PATTERNS if insulted else OPEN_PATTERNS).items()}
+    return +Counter({":shout": len(SHOUT.findall(text)) if insulted else 0, **found})
 
 
 def _stems_of(word: str) -> list[str]:

@@ -279,7 +279,7 @@ def test_pattern_voters_read_more_than_single_words():
     # All phrases are made up for the test.
     cases = {
         "you are all such idiots": [":address"],
-        "what a moron!!": [":shout"],
+        "what a moron!!": [":exclaim"],
         "MORON at work": [":shout"],
         "a loser, a loser": [":repeat"],
         "one day I'll hurt you": [":threat"],
