@@ -24,6 +24,8 @@ micro-batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,9 +163,31 @@ def start_rejects(spark: SparkSession, source, layout: StreamLayout, trigger: st
     return _with_trigger(writer, trigger).start(layout.quarantine)
 
 
+LEAST_STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in one partition per core, at most as many as the session shuffles to.
+
+    Every trigger loads, commits and writes a file for each state partition, however few
+    rows it changes, so partitions beyond the cores only add to its time. A stream takes the
+    number at its first start and keeps it in its checkpoint.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    cores = max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, str(min(int(before), cores)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _start_update(frame: DataFrame, sink: PublishChanges, checkpoint: str, trigger: str, name: str) -> StreamingQuery:
     writer = frame.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, trigger).queryName(name).start()
+    with _state_partitions(frame.sparkSession):
+        return _with_trigger(writer, trigger).queryName(name).start()
 
 
 def start_avg_duration(clean: DataFrame, layout: StreamLayout, trigger: str = AVAILABLE_NOW) -> StreamingQuery:

@@ -128,6 +128,21 @@ def test_late_trips_revise_their_day(spark, scratch):
     ]
 
 
+def test_state_partitions_follow_the_cores(spark, scratch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50")
+    try:
+        _land(spark, message_rows(GOLDEN), f"{scratch}/landing")
+        query = jobs.start_trip_count(tr.clean_trips(message_stream(spark, f"{scratch}/landing")), jobs.StreamLayout(scratch))
+        query.awaitTermination()
+        assert spark.conf.get(setting) == "50"
+    finally:
+        spark.conf.set(setting, before)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == max(jobs.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
 def test_compaction_keeps_latest_rows_and_unread_batches(spark, scratch, monkeypatch):
     key, schema, root = ("date", "station"), jobs.VISITS_SCHEMA, f"{scratch}/visits"
 
