@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Fragments that a Python worker remembers between texts; beyond it the memory is emptied and filled anew.
-FRAGMENTS_KEPT = 800_000
+# Frequent fragments come back at once, so more than this takes memory and saves no time.
+FRAGMENTS_KEPT = 100_000
+TEXTS_AT_ONCE = 1_000
 _CODE_POINTS = 0x110000
 
 
@@ -130,11 +132,12 @@ def round_trip(text: Column, definition: str) -> Column:
     @F.arrow_udf("ids binary, decoded string")
     def of_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for texts in batches:
-            ids = [codec.encode(t.as_py() or "") for t in texts]
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"]
-            )
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = [codec.encode(t.as_py() or "") for t in batch.slice(start, TEXTS_AT_ONCE)]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"]
+                )
 
     return of_batch(text)
 

@@ -47,6 +47,13 @@ def test_round_trip_of_odd_documents(spark):
     assert all(row.coded.decoded == (row.text or "") for row in rows)
 
 
+def test_encoder_remembers_few_fragments():
+    codec, draw = bpe.FragmentCodec(tokenizer("byte_bpe_50k.json")[0]), random.Random(7)
+    for _ in range(150):
+        codec.encode("\n".join("".join(draw.choices("aeinorst", k=9)) for _ in range(1000)))
+        assert len(codec._known) < 105_000
+
+
 def test_token_files_keep_order_and_answer_ranges(spark, scratch):
     definition, library = tokenizer("word_bpe_49k.json")
     token_files.write_token_files(documents(spark, ODD_TEXTS), f"{scratch}/tokens", definition, end_id=1)
