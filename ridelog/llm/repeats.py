@@ -15,7 +15,8 @@ round. So no list is ever gathered for a string, however often it occurs.
 1. Groups are sorted by anchor and by the whole stretch of text they cover. A group whose stretch
    came before is a repeat in whole; one whose anchor is unique cannot be a repeat.
 2. The first group of each other stretch stays. If its anchor has just one stretch, it is settled.
-3. For the rest, each position is ranked by itself.
+3. For the rest, each position is ranked by itself. Where its string may also be in another batch, this is
+   done once more as in 1 and 2, with anchors nearly as long as the strings, so few positions are left to compare one by one.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from ridelog.session import new_run_folder
 
 LENGTH = 100
 ANCHOR = 32
+LONG_ANCHOR = 92
 PART_BYTES = 1 << 17
 ROWS_AT_ONCE = 1 << 17
 _random = np.random.default_rng(20)
@@ -45,16 +47,20 @@ def _mix(ranks: np.ndarray) -> np.ndarray:
     return ranks ^ (ranks >> np.uint64(29))
 
 
-def ranks_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of the anchor-sized strings and of the full-length strings that start at each byte."""
+def ranks_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranks of the strings that start at each byte: as long as an anchor, as a long anchor, and of full length."""
     ranks, size, level = _BYTE_RANKS[data], 1, 0
     while 2 * size <= LENGTH:
         ranks = ranks[:-size] * _FACTORS[level] + ranks[size:]
         size, level = 2 * size, level + 1
         if size == ANCHOR:
             anchors = _mix(ranks)
-    rest = LENGTH - size
-    return anchors, _mix(ranks[: len(ranks) - rest] * _FACTORS[level] + ranks[rest:])
+    long_anchors, full = (_mix(ranks[: len(ranks) - rest] * _FACTORS[level] + ranks[rest:]) for rest in (LONG_ANCHOR - size, LENGTH - size))
+    return anchors, long_anchors, full
+
+
+def _stretch_ranks(full: np.ndarray, first: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _mix(full[first] * _FACTORS[8] + full[first + more] + more.astype(np.uint64))
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,13 +72,12 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def groups_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Groups of neighbouring positions with one anchor: ranks of anchor and stretch, first position and number of further ones."""
-    anchors, full = ranks_of(data)
+    anchors, _, full = ranks_of(data)
     low = np.uint64((1 << 18) - 1)
     chosen = _window_minimum(anchors & ~low | np.arange(len(anchors), dtype=np.uint64), LENGTH - ANCHOR + 1) & low
     first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     more = np.append(first[1:], len(full)) - 1 - first
-    stretch = _mix(full[first] * _FACTORS[8] + full[first + more] + more.astype(np.uint64))
-    return anchors[chosen[first].astype(np.int64)], stretch, first, more
+    return anchors[chosen[first].astype(np.int64)], _stretch_ranks(full, first, more), first, more
 
 
 # A place is a number that orders the positions of one id: 24 bits of the text's hash, the position, and how many more follow in its group.
@@ -173,20 +178,28 @@ def _stretches(packed: DataFrame, groups: DataFrame, id_type: str) -> DataFrame:
     return joined.select("id", "packed", "groups").mapInArrow(cut, f"anchor bigint, id {id_type}, place bigint, covered binary")
 
 
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal rows start, and how many rows follow in each."""
+    first = np.flatnonzero(_changes(*columns))
+    return first, np.append(first[1:], len(columns[0]))[: len(first)] - 1 - first
+
+
 def _settle_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank each position of sorted stretches; give runs of those whose strings came before in the batch as repeats.
 
-    Of the anchors at the edges of a batch, the other positions are given too, as they may come before in another batch.
+    Of the anchors at the edges of a batch, the other positions may come before in another batch. They are
+    given too, in groups with one long anchor, each with the ranks of its positions.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
         anchor, place, ids = batch.column("anchor").to_numpy(), batch.column("place").to_numpy(), _id_codes(batch.column("id"))
         sizes = (place & 127) + LENGTH
-        _, full = ranks_of(np.frombuffer(b"".join(batch.column("covered").to_pylist()), np.uint8))
+        begin = np.cumsum(sizes) - sizes
+        _, long_anchors, full = ranks_of(np.frombuffer(b"".join(batch.column("covered").to_pylist()), np.uint8))
         row = np.repeat(np.arange(len(anchor)), sizes - LENGTH + 1)
         within = np.arange(len(row)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-        full = full[(np.cumsum(sizes) - sizes)[row] + within].view(np.int64)
+        full = full[begin[row] + within]
         at = ((place >> 7 << 7)[row]) + (within << 7)
         order = np.lexsort((np.arange(len(row)), full, anchor[row]))
         new = _changes(anchor[row][order], full[order])
@@ -194,21 +207,39 @@ def _settle_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         earliest[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(row)), 0))]
         repeat = (ids[row] != ids[row][earliest]) | (at != at[earliest])
         found = np.flatnonzero(repeat)
-        first = np.flatnonzero(_changes(found - np.arange(len(found)), row[found]))
-        more = np.append(first[1:], len(found)) - 1 - first if len(found) else first
+        first, more = _runs(found - np.arange(len(found)), row[found])
+
         edge = np.flatnonzero(~repeat & ((anchor == anchor[0]) | (anchor == anchor[-1]))[row])
-        keep = np.concatenate([found[first], edge])
-        place = np.concatenate([at[found[first]] | more, at[edge]])
-        columns = [pa.array(anchor[row][keep]), pa.array(full[keep]), batch.column("id").take(pa.array(row[keep])), pa.array(place)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(len(keep)) < len(first))], ["anchor", "stretch", "id", "place", "repeat"])
+        low = np.uint64(255)  # a stretch is shorter
+        inside = (np.arange(sizes.sum()) - np.repeat(begin, sizes)).astype(np.uint64)[: len(long_anchors)]
+        chosen = _window_minimum(long_anchors & ~low | inside, LENGTH - LONG_ANCHOR + 1)[(begin[row] + within)[edge]] & low
+        edge_first, edge_more = _runs(edge - np.arange(len(edge)), row[edge], chosen)
+        start = edge[edge_first]
+        long_anchor = long_anchors[begin[row[start]] + chosen[edge_first].astype(np.int64)]
+
+        keep = np.concatenate([found[first], start])
+        columns = [
+            pa.array(np.concatenate([anchor[row[found[first]]], long_anchor.view(np.int64)])),
+            pa.array(np.concatenate([full[found[first]], _stretch_ranks(full, start, edge_more)]).view(np.int64)),
+            batch.column("id").take(pa.array(row[keep])),
+            pa.array(at[keep] | np.concatenate([more, edge_more])),
+            pa.array(np.arange(len(keep)) < len(first)),
+            pa.ListArray.from_arrays(pa.array(np.concatenate([np.zeros(len(first)), edge_first, [len(edge)]]).astype(np.int32)), pa.array(full[edge].view(np.int64))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "stretch", "id", "place", "repeat", "ranks"])
+
+
+def _settle_rest(rows: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of a string that came before, and the first row of each string with ``more`` of its columns, over all batches."""
+    first = rows.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "place", *more)).alias("first"))
+    settled = rows.join(first.select("anchor", "stretch", "first.id", "first.place").toDF("anchor", "stretch", "first_id", "first_place"), ["anchor", "stretch"])
+    repeats = settled.where(~(F.col("id").eqNullSafe(F.col("first_id")) & (F.col("place") == F.col("first_place"))))
+    return repeats.select("id", "place"), first.select("anchor", "first.*")
 
 
-def _settle_rest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of a string that came before, and the first row of each string, over all batches."""
-    first = rows.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "place")).alias("first"))
-    settled = rows.join(first, ["anchor", "stretch"])
-    repeats = settled.where(~F.struct("id", "place").eqNullSafe(F.col("first")))
-    return repeats.select("id", "place"), first.select("anchor", "first.*")
+def _with_shared_anchor(first: DataFrame) -> DataFrame:
+    """The first rows of strings whose anchor is in other strings too; the rest cannot hold a repeat."""
+    return first.join(first.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
 
 
 def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,15 +261,17 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ranked = _ranked_groups(texts, id_type).repartitionByRange(*order).sortWithinPartitions(*order)
     groups = stored(ranked.mapInArrow(_settle_groups, kinds), "groups")
     repeats, first = _settle_rest(groups.where("NOT repeat"))
-    several = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_groups = stored(first.join(several, "anchor"), "open_groups")
+    open_groups = stored(_with_shared_anchor(first), "open_groups")
 
     order = ["anchor", "id", "place"]
     covered = _stretches(pack_texts(texts), open_groups, id_type).repartitionByRange(*order).sortWithinPartitions(*order)
-    positions = stored(covered.mapInArrow(_settle_positions, kinds), "positions")
-    last, _ = _settle_rest(positions.where("NOT repeat"))
+    positions = stored(covered.mapInArrow(_settle_positions, f"{kinds}, ranks array<bigint>"), "positions")
+    more_repeats, first = _settle_rest(positions.where("NOT repeat"), "ranks")
+    single = _with_shared_anchor(first).select("anchor", "id", "place", F.posexplode("ranks").alias("nth", "stretch"))
+    place = F.shiftleft(F.shiftright("place", 7) + F.col("nth"), 7)
+    last, _ = _settle_rest(stored(single.select("anchor", "stretch", "id", place.alias("place")), "single_positions"))
     found = [frame.where("repeat").select("id", "place") for frame in (groups, positions)]
-    return found[0].union(found[1]).union(repeats).union(last).select("id", *_place_columns())
+    return found[0].union(found[1]).union(repeats).union(more_repeats).union(last).select("id", *_place_columns())
 
 
 def pack_texts(texts: DataFrame) -> DataFrame:

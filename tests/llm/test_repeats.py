@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from ridelog.llm import repeats
@@ -57,3 +58,15 @@ def test_text_ids_and_empty_table(spark):
     docs = spark.createDataFrame([("b", copy, "own", 0), ("a", copy, "own", 0)], SCHEMA.format("string"))
     assert {(r.doc_id, r.n_removed) for r in repeats.repeat_report(docs).collect()} == {("a", 0), ("b", len(copy))}
     assert repeats.repeat_report(docs.limit(0)).collect() == []
+
+
+def test_positions_around_a_common_passage_are_given_in_groups():
+    draw = random.Random(5)
+    noise = lambda count: bytes(draw.choices(range(97, 123), k=count))
+    passage, count, more = noise(repeats.ANCHOR), 200, repeats.LENGTH - repeats.ANCHOR
+    stretches = [noise(more) + passage + noise(more) for _ in range(count)]
+    places = [k << 39 | more for k in range(count)]
+    batch = pa.RecordBatch.from_pydict({"anchor": [7] * count, "id": list(range(count)), "place": places, "covered": stretches})
+    (given,) = repeats._settle_positions([batch])
+    assert sum(map(len, given.column("ranks").to_pylist())) == count * (more + 1)
+    assert given.num_rows < count * (more + 1) / 3
